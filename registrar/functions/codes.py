@@ -123,7 +123,7 @@ def is_numeric_result(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """A YYYY-MM-DD text as a date, NULL when not a valid calendar date."""
     s = col_of(c)
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def birth_date(c: Column | str) -> Column:
