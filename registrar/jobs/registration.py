@@ -209,3 +209,32 @@ def registration_import_resume(
     """Run or resume the import; returns the registrations table it finally publishes."""
     result = _import(spark, tables_dir, session, run_ts)
     return result.published["registrations"].select(*schemas.REGISTRATIONS)
+
+
+def _accounts(spark: SparkSession, tables_dir: str, rule: str, run_ts=None) -> DataFrame:
+    from registrar.operators import enrolment
+    from registrar.plans.registration_import import latest_time
+
+    t = StoredTables.load(spark, tables_dir)
+    ts = _ts(run_ts) if run_ts is not None else latest_time(t.accounts, "created_ts")
+    return enrolment.provision_accounts(students.one_per_matricno(t.students), t.accounts, ts, rule)
+
+
+def provision_accounts(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
+    """Accounts for students lacking one after the import's inserts and moves.
+
+    Secret: UTME number, else upper-cased surname, else matric number.
+    """
+    return build_run(spark, tables_dir, session, run_ts).new_accounts
+
+
+def provision_accounts_short_chain(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    from registrar.operators.enrolment import SHORT_CHAIN
+
+    return _accounts(spark, tables_dir, SHORT_CHAIN, run_ts)
+
+
+def provision_accounts_surname_only(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    from registrar.operators.enrolment import SURNAME_ONLY
+
+    return _accounts(spark, tables_dir, SURNAME_ONLY, run_ts)

@@ -49,3 +49,24 @@ def assign_ids(df: DataFrame, order: list[str], base: Column, id_col: str = "_id
 def max_or_zero(df: DataFrame, column: str) -> Column:
     """Largest stored value of ``column`` (0 for an empty table) as a scalar subquery."""
     return df.select(F.coalesce(F.max(column), F.lit(0)).cast("long")).scalar()
+
+
+def max_before(df: DataFrame, order: str, value: str, out: str = "_max_before", partitions: int | None = None) -> DataFrame:
+    """For each distinct ``order`` value, the largest ``value`` among rows with a strictly smaller ``order``.
+
+    A prefix maximum without a single-task sort: the rows are first reduced to
+    one per distinct ``order`` value, range-partitioned on it, and each
+    partition's running maximum is combined with the maxima of all earlier
+    partitions (a table with one row per partition).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    points = df.groupBy(order).agg(F.max(value).alias("_v"))
+    ranged = points.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    part_max = ranged.groupBy("_part").agg(F.max("_v").alias("_pmax"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = part_max.select("_part", F.max("_pmax").over(earlier).alias("_carry"))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max("_v").over(within))
+    joined = local.join(F.broadcast(carried), "_part", "left")
+    return joined.select(order, F.greatest("_local", "_carry").alias(out))
