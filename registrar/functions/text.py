@@ -84,3 +84,21 @@ def cap_tokens_from(arr: Column, start: int) -> Column:
 def as_text(c: Column | str) -> Column:
     """Value as text the way it is logged: integers in decimal, dates ISO."""
     return col_of(c).cast("string")
+
+
+# The same white-space set for DuckDB's RE2 engine, whose \s is ASCII only;
+# used by the reference SQL that checks the jobs.
+SQL_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def sql_strip(expr: str) -> str:
+    """DuckDB expression stripping Unicode white space from both ends of ``expr``."""
+    return f"regexp_replace({expr}, '^{SQL_SPACE}+|{SQL_SPACE}+$', '', 'g')"
+
+
+def sql_norm(expr: str) -> str:
+    return f"lower({sql_strip(expr)})"
+
+
+def sql_cap_first(expr: str) -> str:
+    return f"(upper(substr({expr}, 1, 1)) || lower(substr({expr}, 2)))"

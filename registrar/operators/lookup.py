@@ -102,3 +102,26 @@ def org_unit_lookup(faculties: DataFrame, departments: DataFrame, programmes: Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("kind", "name_key", "dictionary_id", "point_id", "candidates")
+
+
+def _org_lookup_sql() -> str:
+    from registrar.functions.text import sql_norm
+
+    def part(kind: str, table: str, name: str, ident: str, key: str) -> str:
+        return f"""
+SELECT '{kind}' AS kind, {key} AS name_key, MAX({ident}) AS dictionary_id, MIN({ident}) AS point_id,
+       CAST(COUNT(*) AS BIGINT) AS candidates
+FROM {table} WHERE {name} IS NOT NULL GROUP BY {key}"""
+
+    return " UNION ALL ".join(
+        [
+            part("faculty", "faculties", "faculty", "id", sql_norm("faculty")),
+            part("department", "departments", "title", "id", sql_norm("title")),
+            part("programme", "programmes", "description", "id", sql_norm("description")),
+            part("course", "courses", "code", "_id", "lower(replace(code, ' ', ''))"),
+        ]
+    )
+
+
+# Reference SQL (DuckDB): every lookup key with its bulk and single-row winners.
+ORG_UNIT_LOOKUP_SQL = _org_lookup_sql()

@@ -262,3 +262,48 @@ def sheet_quality_report(batch_lines: DataFrame, staged: DataFrame) -> DataFrame
             for c in ["incomplete", "unknown_level", "no_faculty", "no_department", "unknown_course", "students"]
         ],
     )
+
+
+def _clean_values_sql(session: int = 16) -> str:
+    from registrar.functions.text import SQL_SPACE, sql_cap_first, sql_norm, sql_strip
+
+    def n(col: str) -> str:
+        return sql_norm(f"coalesce({col}, '')")
+
+    tok = f"string_split_regex({sql_strip('full_name')}, '{SQL_SPACE}+')"
+    return f"""
+WITH batch AS (
+    SELECT * FROM registration_rows WHERE run_session = {session}
+    QUALIFY row_number() OVER (PARTITION BY row_seq) = 1
+),
+lines AS (
+    SELECT *, {sql_strip('student_number')} AS m, {tok} AS t FROM batch
+    WHERE coalesce({sql_strip('student_number')}, '') NOT IN ('', '0')
+)
+SELECT row_seq, m AS matric_no,
+       {sql_cap_first("coalesce(t[1], '')")} AS firstname,
+       upper(coalesce(t[2], '')) AS surname,
+       {sql_cap_first("coalesce(t[3], '')")} AS middlename,
+       CAST(CASE {n('level')} WHEN '100' THEN 1 WHEN '200' THEN 2 WHEN '300' THEN 3 WHEN '400' THEN 4
+            WHEN '500' THEN 5 WHEN '600' THEN 6 WHEN '200_de' THEN 2 WHEN '300_de' THEN 3 END AS INTEGER) AS level_id,
+       CASE WHEN contains({n('level')}, 'de') THEN 2 ELSE 1 END AS mode_id,
+       CASE {n('sex')} WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' ELSE 'NA' END AS gender,
+       CASE WHEN {n('session_name')} IN ('', 'first') THEN 1 ELSE 2 END AS semester_id,
+       CASE {n('course_status')} WHEN 'compulsory' THEN 'C' WHEN 'required' THEN 'R'
+            WHEN 'external' THEN 'E' WHEN 'elective' THEN 'E' ELSE 'C' END AS course_status,
+       coalesce({sql_strip('substr(student_faculty, 12)')}, '') AS student_faculty
+FROM lines
+"""
+
+
+# Reference SQL (DuckDB): cleaned values of the current session's lines.
+CLEAN_REGISTRATION_VALUES_SQL = _clean_values_sql()
+
+# Reference SQL (DuckDB): each student's distinct levels ranked in sheet order.
+DISTINCT_STUDENT_LEVELS_SQL = f"""
+WITH clean AS ({CLEAN_REGISTRATION_VALUES_SQL}),
+pairs AS (SELECT matric_no, level_id, MIN(row_seq) AS first_row_seq FROM clean GROUP BY matric_no, level_id)
+SELECT matric_no, level_id, first_row_seq,
+       CAST(row_number() OVER (PARTITION BY matric_no ORDER BY first_row_seq) AS INTEGER) AS level_rank
+FROM pairs
+"""

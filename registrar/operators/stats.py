@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from registrar.functions import codes
 from registrar.functions.text import strip
 
-_BETA = F.lit("org.apache.commons.math3.special.Beta")
-_REG_BETA = F.lit("regularizedBeta")
+# Regularized incomplete Beta function of the Commons Math library in Spark's classpath.
+BETA_CLASS = "org.apache.commons.math3.special.Beta"
+BETA_METHOD = "regularizedBeta"
 
 FEMALE = "Female"
 MALE = "Male"
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
-    return F.reflect(_BETA, _REG_BETA, x.cast("double"), a.cast("double"), b.cast("double")).cast("double")
+    call = F.reflect(F.lit(BETA_CLASS), F.lit(BETA_METHOD), x.cast("double"), a.cast("double"), b.cast("double"))
+    return call.cast("double")
 
 
 def t_two_sided_p(t: Column, df: Column) -> Column:
@@ -386,3 +388,97 @@ def predict_cgpa_scores(clean: DataFrame, model: DataFrame) -> DataFrame:
     return rows.select("student_id", "cgpa", predicted.alias("predicted")).withColumn(
         "residual", F.col("cgpa") - F.col("predicted")
     )
+
+
+def _clean_performance_sql() -> str:
+    from registrar.functions.text import sql_norm, sql_strip
+
+    def score(col: str, hi: int) -> str:
+        x = f"TRY_CAST({sql_strip(col)} AS DOUBLE)"
+        return f"CASE WHEN NOT isnan({x}) AND {x} BETWEEN 0 AND {hi} THEN {x} END"
+
+    w = sql_strip("waec_grades")
+    count_form = f"regexp_extract({w}, '^([0-9]+) ([A-Za-z])''s$', 1)"
+    letter = f"upper(regexp_extract({w}, '^([0-9]+) ([A-Za-z])''s$', 2))"
+    digit = f"regexp_extract({w}, '^[A-Za-z]([0-9])$', 1)"
+    points = (
+        f"CAST(CASE WHEN {count_form} <> '' THEN TRY_CAST({count_form} AS INTEGER) * "
+        f"(CASE {letter} WHEN 'A' THEN 4 WHEN 'B' THEN 3 WHEN 'C' THEN 2 WHEN 'D' THEN 1 END) "
+        f"WHEN {digit} <> '' THEN 10 - CAST({digit} AS INTEGER) END AS INTEGER)"
+    )
+    g = sql_norm("gender")
+    return f"""
+SELECT student_id,
+       CASE WHEN {g} IN ('m', 'male', 'man') THEN 'Male' WHEN {g} IN ('f', 'female', 'woman') THEN 'Female' END
+           AS gender,
+       {sql_strip('institution')} AS institution, {sql_strip('level')} AS level, {sql_strip('course')} AS course,
+       {score('cgpa', 5)} AS cgpa, {score('utme_score', 400)} AS utme_score, {points} AS waec_points
+FROM (SELECT DISTINCT * FROM performance)
+"""
+
+
+# Reference SQL (DuckDB) for the cleaned study rows and the statistics built on them.
+CLEAN_PERFORMANCE_SQL = _clean_performance_sql()
+
+GROUP_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+g AS (
+    SELECT gender AS group_value, CAST(COUNT(*) AS BIGINT) AS students, CAST(COUNT(cgpa) AS BIGINT) AS n_cgpa,
+           AVG(cgpa) AS mean_cgpa, STDDEV_SAMP(cgpa) AS sd_cgpa
+    FROM clean GROUP BY gender
+)
+SELECT group_value, students, CAST(students AS DOUBLE) / SUM(students) OVER () AS share, n_cgpa, mean_cgpa, sd_cgpa
+FROM g
+"""
+
+BOX_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+q AS (
+    SELECT gender, CAST(COUNT(*) AS BIGINT) AS n, quantile_cont(cgpa, 0.25) AS q1, quantile_cont(cgpa, 0.5) AS median,
+           quantile_cont(cgpa, 0.75) AS q3
+    FROM clean WHERE cgpa IS NOT NULL GROUP BY gender
+)
+SELECT q.gender, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       MIN(c.cgpa) FILTER (WHERE c.cgpa >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       MAX(c.cgpa) FILTER (WHERE c.cgpa <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       CAST(COUNT(*) FILTER (WHERE c.cgpa < q.q1 - 1.5 * (q.q3 - q.q1) OR c.cgpa > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT)
+           AS n_outliers
+FROM clean c JOIN q ON c.gender IS NOT DISTINCT FROM q.gender
+WHERE c.cgpa IS NOT NULL
+GROUP BY q.gender, q.n, q.q1, q.median, q.q3
+"""
+
+SCORE_CORRELATION_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+p AS (
+    SELECT 'cgpa_utme' AS pair, COUNT(*) AS n, COVAR_POP(cgpa, utme_score) AS c, VAR_POP(cgpa) AS vx,
+           VAR_POP(utme_score) AS vy
+    FROM clean WHERE cgpa IS NOT NULL AND utme_score IS NOT NULL
+    UNION ALL
+    SELECT 'cgpa_waec', COUNT(*), COVAR_POP(cgpa, waec_points), VAR_POP(cgpa), VAR_POP(waec_points)
+    FROM clean WHERE cgpa IS NOT NULL AND waec_points IS NOT NULL
+)
+SELECT pair, CAST(n AS BIGINT) AS n,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN LEAST(GREATEST(c / SQRT(vx * vy), -1.0), 1.0) END AS r
+FROM p
+"""
+
+NORMALITY_CHECK_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+m AS (SELECT gender, AVG(cgpa) AS mu FROM clean WHERE cgpa IS NOT NULL GROUP BY gender),
+k AS (
+    SELECT c.gender, CAST(COUNT(*) AS BIGINT) AS n, AVG(POWER(c.cgpa - m.mu, 2)) AS m2,
+           AVG(POWER(c.cgpa - m.mu, 3)) AS m3, AVG(POWER(c.cgpa - m.mu, 4)) AS m4
+    FROM clean c JOIN m ON c.gender IS NOT DISTINCT FROM m.gender
+    WHERE c.cgpa IS NOT NULL GROUP BY c.gender
+),
+s AS (
+    SELECT gender, n, CASE WHEN m2 > 0 THEN m3 / POWER(m2, 1.5) END AS skewness,
+           CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS excess_kurtosis
+    FROM k
+)
+SELECT gender, n, skewness, excess_kurtosis,
+       n / 6.0 * (skewness * skewness + excess_kurtosis * excess_kurtosis / 4) AS jb,
+       EXP(-(n / 6.0 * (skewness * skewness + excess_kurtosis * excess_kurtosis / 4)) / 2) AS p
+FROM s
+"""

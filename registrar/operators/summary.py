@@ -170,3 +170,36 @@ def emptied_summary_rows(summary: DataFrame, registrations: DataFrame, events: D
     candidates = summary.where(F.col("session_id_fk") == session).join(left_depts, "student_dept_id_fk", "left_semi")
     on = [candidates[c].eqNullSafe(live[c]) for c in schemas.SUMMARY_KEY]
     return candidates.join(live, on, "left_anti").select(*schemas.COURSE_SUMMARY)
+
+
+# Reference SQL (DuckDB) over the stored registrations, all sessions.
+COURSE_ENROLMENT_SUMMARY_SQL = """
+SELECT course_id_fk, course_dept_id_fk, student_dept_id_fk, session_id_fk,
+       CAST(semester_id_fk AS INTEGER) AS semester_id_fk,
+       CAST(COUNT(DISTINCT student_id_fk) AS BIGINT) AS no_of_students,
+       CAST(COUNT(DISTINCT CASE WHEN regexp_full_match(result, '[0-9]+') THEN student_id_fk END) AS BIGINT)
+           AS no_of_results
+FROM registrations
+GROUP BY course_id_fk, course_dept_id_fk, student_dept_id_fk, session_id_fk, semester_id_fk
+"""
+
+RECORDED_RESULT_SUMMARY_SQL = """
+SELECT course_id_fk, course_dept_id_fk, student_dept_id_fk, session_id_fk,
+       CAST(semester_id_fk AS INTEGER) AS semester_id_fk,
+       CAST(COUNT(DISTINCT student_id_fk) AS BIGINT) AS no_of_students,
+       CAST(COUNT(DISTINCT CASE WHEN result IS NOT NULL THEN student_id_fk END) AS BIGINT) AS no_of_results
+FROM registrations
+GROUP BY course_id_fk, course_dept_id_fk, student_dept_id_fk, session_id_fk, semester_id_fk
+"""
+
+RESULT_COVERAGE_SQL = """
+SELECT student_dept_id_fk, session_id_fk,
+       CAST(COUNT(*) AS BIGINT) AS registrations,
+       CAST(COUNT(DISTINCT student_id_fk) AS BIGINT) AS students,
+       CAST(COUNT(*) FILTER (WHERE regexp_full_match(result, '[0-9]+')) AS BIGINT) AS numeric_results,
+       CAST(COUNT(DISTINCT student_id_fk) FILTER (WHERE regexp_full_match(result, '[0-9]+')) AS BIGINT)
+           AS students_with_result,
+       CAST(COUNT(*) FILTER (WHERE regexp_full_match(result, '[0-9]+')) AS DOUBLE) / COUNT(*) AS coverage
+FROM registrations
+GROUP BY student_dept_id_fk, session_id_fk
+"""
