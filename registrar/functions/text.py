@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expressions in Unicode mode: \s is the Unicode White_Space set.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, in code-point order.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# Java regular expression in Unicode mode: \s is the same White_Space set.
 _ANY_SPACE = r"(?U)\s+"
 
 
@@ -21,8 +26,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove Unicode white space at both ends; NULL stays NULL.
+
+    ``btrim`` with an explicit character set, not a regular expression: it
+    runs at the speed of Spark's own ``trim``.
+    """
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def norm(c: Column | str) -> Column:
