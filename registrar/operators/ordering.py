@@ -70,3 +70,32 @@ def max_before(df: DataFrame, order: str, value: str, out: str = "_max_before",
     local = ranged.withColumn("_local", F.max("_v").over(within))
     joined = local.join(F.broadcast(carried), "_part", "left")
     return joined.select(order, F.greatest("_local", "_carry").alias(out))
+
+
+def last_before(
+    df: DataFrame, key: str, order: str, cols: list[str], prefix: str = "_before_", partitions: int | None = None
+) -> DataFrame:
+    """Add ``<prefix><c>``: the last non-NULL ``c`` among earlier rows (by ``order``) of the same key.
+
+    Equivalent to ``last(c, ignorenulls=True)`` over ``Window.partitionBy(key)
+    .orderBy(order).rowsBetween(unboundedPreceding, -1)``, without sending a
+    whole key to one task. Rows are range-partitioned on (key, order), so a key
+    holding a large share of the rows spans many partitions; each (partition,
+    key) slice is scanned on its own, and the value carried into a slice comes
+    from a summary with one row per (partition, key) slice. ``order`` must be
+    unique within a key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id())
+    within = Window.partitionBy("_slice", key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.last(c, ignorenulls=True).over(within).alias(f"_in_{c}") for c in cols])
+    slices = ranged.groupBy("_slice", key).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}") for c in cols]
+    )
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("_slice", key, *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in cols])
+    out = local.join(carried, ["_slice", key], "left")
+    return out.select(
+        *df.columns, *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")).alias(f"{prefix}{c}") for c in cols]
+    )

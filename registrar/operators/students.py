@@ -1,17 +1,18 @@
 """Student master maintenance driven by a registration batch.
 
 Insertion, department-move detection and the three department-move policies.
-A batch may move one student several times; events are found with one window
-per student over the staged rows, seeded with the stored department.
+A batch may move one student several times; events compare each resolved row
+with the student's previous one (an ordered scan that splits a student with
+very many rows across tasks), seeded with the stored department.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar import schemas
-from registrar.operators.ordering import assign_ids, first_per_key, max_or_zero
+from registrar.operators.ordering import assign_ids, first_per_key, last_before, max_or_zero
 
 # Department-move policies.
 KEEP_HISTORY = "history"
@@ -89,12 +90,12 @@ def detect_department_changes(staged: DataFrame, students: DataFrame, department
         F.lit(True).alias("_stored"),
     )
     rows = resolved_rows(staged).select("matric_no", "row_seq", "departments_id").join(stored, "matric_no", "left")
-    w = Window.partitionBy("matric_no").orderBy("row_seq")
-    before = F.lag("departments_id").over(w)
-    is_first = F.row_number().over(w) == 1
+    # Previous resolved row of the same student (skew-safe ordered scan).
+    rows = last_before(rows, "matric_no", "row_seq", ["departments_id", "row_seq"])
+    is_first = F.col("_before_row_seq").isNull()
     stored_flag = F.coalesce(F.col("_stored"), F.lit(False))
     previous = F.when(is_first, F.when(stored_flag, F.col("_stored_dept")).otherwise(F.col("departments_id"))).otherwise(
-        before
+        F.col("_before_departments_id")
     )
     changes = rows.withColumn("previous_dept_id", previous).where(
         ~F.col("departments_id").eqNullSafe(F.col("previous_dept_id"))
