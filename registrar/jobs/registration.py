@@ -27,14 +27,17 @@ def _ts(run_ts: Column | str | None) -> Column | None:
     return F.lit(str(run_ts)).cast("timestamp_ntz")
 
 
-def _checkpoint(name: str, df: DataFrame) -> DataFrame:
-    """Materialise a step that several later steps read, cutting its lineage."""
-    return df.checkpoint()
+def _scratch(spark: SparkSession):
+    """Writes each step that later steps read once, under the shared working folder."""
+    from registrar.plans.runs import ScratchFolder
+    from registrar.session import work_root
+
+    return ScratchFolder(spark, f"{work_root(spark)}/registrar").keep
 
 
 def build_run(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> RegistrationRun:
     lines = read_table(spark, tables_dir, "registration_rows")
-    return RegistrationRun(lines, StoredTables.load(spark, tables_dir), session, _ts(run_ts), keep=_checkpoint)
+    return RegistrationRun(lines, StoredTables.load(spark, tables_dir), session, _ts(run_ts), keep=_scratch(spark))
 
 
 def clean_registration_values(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:

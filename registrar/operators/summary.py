@@ -53,19 +53,23 @@ def recorded_result_summary(registrations: DataFrame, session: int | None = None
     return enrolment_counts(registrations, session, F.col("result").isNotNull())
 
 
-def approx_course_enrolment_summary(
-    registrations: DataFrame, session: int | None = None, relative_sd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ distinct counts: one aggregation, no distinct shuffle.
+def approx_course_enrolment_summary(registrations: DataFrame, session: int | None = None, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct counts (Apache DataSketches): one aggregation, no distinct shuffle.
 
-    Sketches merge map-side, so the shuffle carries one fixed-size sketch per
-    group and partition regardless of how many students a group has.
+    Sketches merge map-side, so the shuffle carries one sketch per group and
+    partition whatever the number of students. Small groups stay in the
+    sketch's sparse (exact list) mode; with ``lg_config_k`` = 14 the relative
+    standard error of large groups is about 0.8%.
     """
     rows = _session_rows(registrations, session)
     numeric = codes.is_numeric_result("result")
+
+    def estimate(c: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
     out = rows.groupBy(*schemas.SUMMARY_GROUP).agg(
-        F.approx_count_distinct("student_id_fk", relative_sd).alias("no_of_students"),
-        F.approx_count_distinct(F.when(numeric, F.col("student_id_fk")), relative_sd).alias("no_of_results"),
+        estimate(F.col("student_id_fk")).alias("no_of_students"),
+        estimate(F.when(numeric, F.col("student_id_fk"))).alias("no_of_results"),
     )
     return out.select(
         *[F.col(c).cast("int" if c == "semester_id_fk" else "long").alias(c) for c in schemas.SUMMARY_GROUP],

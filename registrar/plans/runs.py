@@ -105,3 +105,20 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
     latest = log.groupBy("table_name").agg(F.max_by("path", "published_ts").alias("path"))
     # One row per table name.
     return {r["table_name"]: r["path"] for r in latest.collect()}
+
+
+class ScratchFolder:
+    """Step outputs of one job call, each written once as Parquet and read back.
+
+    Used where a job reads a step several times: the step is computed once
+    and its lineage is cut, without keeping anything for later calls.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.dir = f"{root.rstrip('/')}/scratch/{uuid.uuid4().hex}"
+
+    def keep(self, step: str, df: DataFrame) -> DataFrame:
+        path = f"{self.dir}/{step}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)

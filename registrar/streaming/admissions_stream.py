@@ -27,8 +27,8 @@ from registrar import schemas
 from registrar.functions.text import is_blank, strip
 from registrar.operators import admissions
 from registrar.operators.ordering import assign_ids
-from registrar.operators.students import typed_students
-from registrar.plans.runs import _read_or_none
+from registrar.operators.students import one_per_matricno, typed_students
+from registrar.plans.runs import ScratchFolder, _read_or_none
 from registrar.sources.sheets import append_new_lines, land_admission_lines
 
 
@@ -36,7 +36,7 @@ class AdmissionsStreamState:
     def __init__(self, spark: SparkSession, root: str, students: DataFrame, faculties, departments, programmes):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = students
+        self.base = one_per_matricno(students)
         self.dims = (faculties, departments, programmes)
 
     def path(self, name: str) -> str:
@@ -49,9 +49,10 @@ class AdmissionsStreamState:
         landed = spark.read.parquet(self.path("landed"))
         lines = landed.join(touched, strip(landed["matric_number"]) == touched["matricno"], "left_semi")
         conformed = admissions.conform_admissions(lines, *self.dims, F.col("run_session"))
-        applied = admissions.applied_rows(admissions.accepted_rows(conformed), self.base).checkpoint()
+        keep = ScratchFolder(spark, self.root).keep
+        applied = keep("applied", admissions.applied_rows(admissions.accepted_rows(conformed), self.base))
         patched = admissions.patch_students(applied, self.base)
-        patched = self._stable_ids(patched).checkpoint()
+        patched = keep("patched", self._stable_ids(patched, keep))
         patched.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(self.path("students"))
         changes = admissions.field_change_log(applied)
         # Replayed students' log entries replace their earlier ones; a student
@@ -67,7 +68,7 @@ class AdmissionsStreamState:
         )
         marked.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(self.path("changes"))
 
-    def _stable_ids(self, patched: DataFrame) -> DataFrame:
+    def _stable_ids(self, patched: DataFrame, keep) -> DataFrame:
         registry = _read_or_none(self.spark, self.path("ids"))
         inserted = patched.where(F.col("action") == admissions.INSERTED)
         if registry is None:
@@ -85,7 +86,7 @@ class AdmissionsStreamState:
         base_id = top.select(F.coalesce(F.max("m"), F.lit(0)).cast("long")).scalar()
         order = fresh.withColumn("_order", F.col("_id"))
         numbered = assign_ids(order.drop("_id"), ["_order"], base_id).drop("_order")
-        numbered = numbered.checkpoint()
+        numbered = keep("numbered", numbered)
         numbered.select("matricno", "_id").write.mode("append").parquet(self.path("ids"))
         cols = schemas.STUDENTS + ["action"]
         updated = patched.where(F.col("action") != admissions.INSERTED)
