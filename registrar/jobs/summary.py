@@ -67,3 +67,8 @@ def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT
     stored = read_table(spark, tables_dir, "course_summary")
     written = summary.merge_summary(stored, summary.enrolment_counts(regs, session), _run_ts(regs, run_ts))
     return summary.next_summary(stored, written).select(*schemas.COURSE_SUMMARY)
+
+
+def student_course_load(spark: SparkSession, tables_dir: str, session: int | None = None) -> DataFrame:
+    """Courses and credit units each student registered per session and semester."""
+    return summary.student_course_load(_registrations(spark, tables_dir), session)

@@ -99,3 +99,13 @@ def last_before(
     return out.select(
         *df.columns, *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}")).alias(f"{prefix}{c}") for c in cols]
     )
+
+
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` where rows sharing a key are copies (re-delivered lines).
+
+    A hash aggregate of the row as a struct: faster than ``dropDuplicates``
+    (which sorts) and deterministic even if copies were to differ.
+    """
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in others])

@@ -29,7 +29,7 @@ from registrar.operators.lookup import (
     faculty_lookup,
     programme_lookup,
 )
-from registrar.operators.ordering import assign_ids, first_per_key, max_or_zero
+from registrar.operators.ordering import assign_ids, first_per_key, max_or_zero, one_row_per
 
 
 def registration_batch(rows: DataFrame, session: int) -> DataFrame:
@@ -37,7 +37,7 @@ def registration_batch(rows: DataFrame, session: int) -> DataFrame:
     batch = rows.where(F.col("run_session") == session)
     if "programme" not in batch.columns:
         batch = batch.withColumn("programme", F.lit(None).cast("string"))
-    return batch.dropDuplicates(["row_seq"])
+    return one_row_per(batch, "row_seq")
 
 
 def has_student_number(c: Column | str = "student_number") -> Column:

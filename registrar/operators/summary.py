@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from registrar import schemas
 from registrar.functions import codes
 from registrar.functions.codes import composite_key
+from registrar.operators.ordering import one_row_per
 
 UPDATED = "updated"
 INSERTED = "inserted"
@@ -119,7 +120,7 @@ def summary_rows(groups: DataFrame) -> DataFrame:
 
 def stored_summary(course_summary: DataFrame) -> DataFrame:
     """The stored summary, one row per key (repeated rows are copies)."""
-    return course_summary.dropDuplicates(["key"])
+    return one_row_per(course_summary, "key")
 
 
 def merge_summary(course_summary: DataFrame, groups: DataFrame, run_ts: Column, insert_only: bool = False) -> DataFrame:
@@ -207,3 +208,31 @@ SELECT student_dept_id_fk, session_id_fk,
 FROM registrations
 GROUP BY student_dept_id_fk, session_id_fk
 """
+
+
+def student_course_load(registrations: DataFrame, session: int | None = None) -> DataFrame:
+    """Courses and credit units registered per student, session and semester."""
+    rows = _session_rows(registrations, session)
+    out = rows.groupBy("student_id_fk", "session_id_fk", "semester_id_fk").agg(
+        F.count(F.lit(1)).alias("courses"),
+        F.count_distinct("course_id_fk").alias("distinct_courses"),
+        F.sum("course_units").alias("units"),
+    )
+    return out.select(
+        F.col("student_id_fk").cast("long"),
+        F.col("session_id_fk").cast("long"),
+        F.col("semester_id_fk").cast("int"),
+        F.col("courses").cast("long"),
+        F.col("distinct_courses").cast("long"),
+        F.col("units").cast("long"),
+    )
+
+
+# Reference SQL (DuckDB): courses and units per student, session and semester.
+STUDENT_COURSE_LOAD_SQL = """
+SELECT student_id_fk, session_id_fk, CAST(semester_id_fk AS INTEGER) AS semester_id_fk,
+       CAST(COUNT(*) AS BIGINT) AS courses, CAST(COUNT(DISTINCT course_id_fk) AS BIGINT) AS distinct_courses,
+       CAST(SUM(course_units) AS BIGINT) AS units
+FROM registrations
+GROUP BY student_id_fk, session_id_fk, semester_id_fk
+"""

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from registrar import schemas
 from registrar.operators import audit, enrolment, registrations, staging, students, summary
+from registrar.operators.ordering import one_row_per
 from registrar.sources.tables import read_table
 
 Keep = Callable[[str, DataFrame], DataFrame]
@@ -180,14 +181,15 @@ class RegistrationRun:
     # 6. accounts
     @cached_property
     def new_accounts(self) -> DataFrame:
-        df = enrolment.provision_accounts(self.students_next, self.t.accounts, self.run_ts)
-        return self.keep("new_accounts", df)
+        # Not kept: the frame carries initial secrets, which are never written
+        # anywhere but the consumer's hashing step; it is cheap to recompute.
+        return enrolment.provision_accounts(self.students_next, self.t.accounts, self.run_ts)
 
     # 7-8. registrations
     @cached_property
     def registrations_cascaded(self) -> DataFrame:
         df = registrations.cascade_department_to_registrations(
-            self.t.registrations.dropDuplicates(["key"]), self.students_next, self.events, self.session
+            one_row_per(self.t.registrations, "key"), self.students_next, self.events, self.session
         )
         return self.keep("registrations_cascaded", df)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from registrar import schemas
 from registrar.functions.text import empty_to_null
+from registrar.operators.ordering import one_row_per
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -162,7 +163,7 @@ def landed_lines(lines: DataFrame, landing: list[str], sheet_columns: list[str])
     cols = [F.col(c) for c in landing] + [
         (empty_to_null(c) if c in lines.columns else F.lit(None).cast("string")).alias(c) for c in sheet_columns
     ]
-    return lines.select(*cols).dropDuplicates(["row_seq"])
+    return one_row_per(lines.select(*cols), "row_seq")
 
 
 def land_registration_lines(lines: DataFrame) -> DataFrame:
