@@ -48,7 +48,8 @@ def clean_registration_values(spark: SparkSession, tables_dir: str, session: int
 
 def discover_courses(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
     """Catalogue rows added for course codes the batch uses but the catalogue lacks."""
-    return build_run(spark, tables_dir, session, run_ts).new_courses.select(*schemas.COURSES)
+    run = build_run(spark, tables_dir, session, run_ts)
+    return staging.discover_courses(run.batch, run.t.departments, run.t.courses, run.run_ts).select(*schemas.COURSES)
 
 
 def stage_registrations(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
@@ -99,11 +100,13 @@ def org_unit_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insert_students(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).inserted_students
+    run = build_run(spark, tables_dir, session)
+    return students.insert_students(run.staged, run.students_stored, session)
 
 
 def detect_department_changes(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).events
+    run = build_run(spark, tables_dir, session)
+    return students.detect_department_changes(run.staged, run.students_stored, run.t.departments)
 
 
 def department_move_report(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
@@ -119,7 +122,7 @@ def department_move_report(spark: SparkSession, tables_dir: str, session: int =
 
 
 def apply_department_changes(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).students_next
+    return build_run(spark, tables_dir, session).moved_students(students.KEEP_HISTORY)
 
 
 def move_department_keep_session(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
@@ -137,15 +140,27 @@ def backfill_students(spark: SparkSession, tables_dir: str, session: int = CURRE
 
 
 def enrol_students(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
-    return build_run(spark, tables_dir, session, run_ts).new_enrolments
+    from registrar.operators import enrolment
+
+    run = build_run(spark, tables_dir, session, run_ts)
+    return enrolment.enrol_students(run.staged, run.students_next, run.t.enrolments, session, run.run_ts)
 
 
 def skipped_enrolments(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).skipped_enrolments
+    from registrar.operators import enrolment
+
+    run = build_run(spark, tables_dir, session)
+    return enrolment.skipped_enrolments(run.staged, run.students_next, run.t.enrolments, session)
 
 
 def cascade_department_to_registrations(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).registrations_cascaded.select(*schemas.REGISTRATIONS)
+    from registrar.operators.ordering import one_row_per
+
+    run = build_run(spark, tables_dir, session)
+    out = regs.cascade_department_to_registrations(
+        one_row_per(run.t.registrations, "key"), run.students_next, run.events, session
+    )
+    return out.select(*schemas.REGISTRATIONS)
 
 
 def resolve_course_owner(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
@@ -163,16 +178,23 @@ def fill_course_units(spark: SparkSession, tables_dir: str, session: int = CURRE
     return regs.fill_course_units(run.staged, run.courses_next)
 
 
+def _candidates(run: RegistrationRun) -> DataFrame:
+    return regs.registration_candidates(
+        run.staged, run.students_next, run.t.departments, run.courses_next, run.t.registrations, run.session
+    )
+
+
 def validate_registrations(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).skipped_registrations
+    return regs.validate_registrations(_candidates(build_run(spark, tables_dir, session)))
 
 
 def register_courses(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
-    return build_run(spark, tables_dir, session, run_ts).new_registrations
+    run = build_run(spark, tables_dir, session, run_ts)
+    return regs.register_courses(_candidates(run), session, run.run_ts)
 
 
 def silent_duplicate_registrations(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).dropped_registrations
+    return regs.silent_duplicate_registrations(_candidates(build_run(spark, tables_dir, session)))
 
 
 def cascade_to_summary(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
