@@ -52,14 +52,23 @@ def discover_courses(spark: SparkSession, tables_dir: str, session: int = CURREN
     return staging.discover_courses(run.batch, run.t.departments, run.t.courses, run.run_ts).select(*schemas.COURSES)
 
 
+def _staged(run: RegistrationRun) -> DataFrame:
+    t = run.t
+    return staging.stage_lines(run.batch, t.faculties, t.departments, t.programmes, run.courses_next, run.session)
+
+
 def stage_registrations(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
     """The batch's staging rows: cleaned values, resolved ids and a completeness remark."""
-    return build_run(spark, tables_dir, session).staging_rows
+    return staging.staging_rows(_staged(build_run(spark, tables_dir, session)))
 
 
 def replace_staging(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    """Staging as published when each run replaces it with exactly its own batch."""
-    return build_run(spark, tables_dir, session).staging_rows
+    """Staging as published when each run replaces it with exactly its own batch.
+
+    ``registrar.sources.tables.replace_partitions(rows, path, ["result_session_id"])``
+    writes it over the session's partition only, without reading staging.
+    """
+    return staging.staging_rows(_staged(build_run(spark, tables_dir, session)))
 
 
 def quarantine_unresolved_students(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
