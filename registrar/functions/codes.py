@@ -161,3 +161,9 @@ def bounded_score(c: Column | str, lo: float, hi: float) -> Column:
     """Text read as a decimal; NULL if unreadable, NaN or outside [lo, hi]."""
     d = strip(c).try_cast("double")
     return F.when(~F.isnan(d) & d.between(lo, hi), d)
+
+
+def audit_stamp(action: str, run_ts: Column) -> list[Column]:
+    """``last_mod_by`` and ``last_mod_ts`` columns for an inserted or updated row."""
+    actor = INSERT_ACTOR if action == "insert" else UPDATE_ACTOR
+    return [F.lit(actor).alias("last_mod_by"), run_ts.cast("timestamp_ntz").alias("last_mod_ts")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from registrar import schemas
 from registrar.functions import codes
 from registrar.functions.codes import composite_key
-from registrar.functions.text import norm, stripped_code_key
+from registrar.functions.text import norm, strip, stripped_code_key
 from registrar.operators.enrolment import session_keys
 from registrar.operators.lookup import HIGHEST, LOWEST, course_lookup, department_lookup
 
@@ -85,6 +85,7 @@ def registration_candidates(
     courses: DataFrame,
     registrations: DataFrame,
     session: int,
+    strict: bool = False,
 ) -> DataFrame:
     """Every staged course row with its student, owner, units, key, reason and stored flag.
 
@@ -92,7 +93,9 @@ def registration_candidates(
     includes this batch's discoveries; ``registrations`` is as stored before
     the run.
     """
-    s = course_rows(staged)
+    s = course_rows(staged).withColumn("_raw_course_unit", F.col("course_unit")).withColumn(
+        "_raw_course_status", F.lit(None).cast("string") if "course_status_raw" not in staged.columns else F.col("course_status_raw")
+    )
     owner = resolve_course_owner(staged, departments, courses)
     units = fill_course_units(staged, courses)
     ids = students.select(
@@ -103,11 +106,18 @@ def registration_candidates(
     missing = F.lit(False)
     for c in essential:
         missing = missing | _missing(c)
+    if strict:
+        # The strictest rule set also needs units, a status and a course
+        # department the sheet names and the departments table knows.
+        for c in ("course_unit", "course_status"):
+            missing = missing | F.col(f"_raw_{c}").isNull() | (strip(F.col(f"_raw_{c}")) == "")
     reason = (
         F.when(missing, "missing_essential_data")
         .when(F.col("_student_id").isNull(), "student_not_found")
         .when(F.col("owner_source").isNull(), "course_owner_not_found")
     )
+    if strict:
+        reason = F.coalesce(reason, F.when(F.col("owner_source") != SHEET, F.lit("course_department_unknown")))
     out = (
         s.join(ids, "matric_no", "left")
         .join(owner, "row_seq", "left")
@@ -227,3 +237,17 @@ def resolve_owner_catalog_first(staged: DataFrame, departments: DataFrame, cours
         faculty.cast("long").alias("course_faculty_id"),
         reason.alias("reason"),
     )
+
+
+def apply_add_drop(registrations: DataFrame, adds: DataFrame, drops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add and remove registrations by key; returns the next table and the drops that matched nothing.
+
+    ``adds`` has the registrations columns; ``drops`` has a ``key`` column. A
+    key both dropped and added ends up added.
+    """
+    kept = registrations.join(drops.select("key").distinct(), "key", "left_anti")
+    fresh = adds.select(*schemas.REGISTRATIONS).join(kept.select("key"), "key", "left_anti")
+    fresh = fresh.groupBy("key").agg(F.min(F.struct(*[c for c in schemas.REGISTRATIONS if c != "key"])).alias("_r"))
+    fresh = fresh.select("key", "_r.*").select(*schemas.REGISTRATIONS)
+    unmatched = drops.join(registrations.select("key"), "key", "left_anti")
+    return kept.select(*schemas.REGISTRATIONS).unionByName(fresh), unmatched

@@ -69,6 +69,7 @@ def cleaned_lines(batch: DataFrame) -> DataFrame:
         "course_department",
         "course_unit",
         "programme",
+        F.col("course_status").alias("course_status_raw"),
     )
 
 
@@ -146,6 +147,7 @@ def stage_lines(
         F.when(complete, "complete").otherwise("incomplete").alias("remark"),
         "source_file",
         "level_raw",
+        "course_status_raw",
     )
 
 

@@ -185,3 +185,15 @@ def append_new_lines(spark: SparkSession, lines: DataFrame, target: str) -> None
     stored = _read_or_none(spark, target)
     new = lines if stored is None else lines.join(stored.select("row_seq"), "row_seq", "left_anti")
     new.write.mode("append").partitionBy("run_session").parquet(target)
+
+
+# Cell texts that spreadsheet exports use for "no value".
+NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+
+
+def normalize_nulls(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, columns: list[str] | None = None) -> DataFrame:
+    """Text cells equal to a null token (after stripping) become NULL; other columns pass through."""
+    from registrar.functions.text import strip
+
+    targets = set(columns or [c for c, t in df.dtypes if t == "string"])
+    return df.select(*[(F.when(~strip(c).isin(*tokens), F.col(c)).alias(c) if c in targets else F.col(c)) for c in df.columns])
