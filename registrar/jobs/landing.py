@@ -15,14 +15,33 @@ from registrar.sources import sheets
 from registrar.sources.tables import read_table
 
 
+def _landed_path(spark: SparkSession, tables_dir: str, table: str) -> str:
+    from registrar.plans.runs import run_id_for
+    from registrar.session import work_root
+
+    return f"{work_root(spark)}/registrar/landed/{run_id_for(tables_dir)}/{table}"
+
+
 def land_registration_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registration lines with normalised headers, '' cells as NULL, one per row_seq."""
-    return sheets.land_registration_lines(read_table(spark, tables_dir, "registration_rows"))
+    """Land registration lines (normalised headers, '' cells as NULL, one per row_seq).
+
+    Appends to a Parquet table partitioned by ``run_session``; landing the
+    same lines again adds nothing. Returns the landed table.
+    """
+    from registrar import schemas
+
+    target = _landed_path(spark, tables_dir, "registration_rows")
+    sheets.append_new_lines(spark, sheets.land_registration_lines(read_table(spark, tables_dir, "registration_rows")), target)
+    return spark.read.parquet(target).select(*schemas.REGISTRATION_LANDING, *schemas.REGISTRATION_SHEET)
 
 
 def land_admission_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Admission lines with normalised headers, '' cells as NULL, one per row_seq."""
-    return sheets.land_admission_lines(read_table(spark, tables_dir, "admission_rows"))
+    """Land admission lines (normalised headers, '' cells as NULL, one per row_seq); see above."""
+    from registrar import schemas
+
+    target = _landed_path(spark, tables_dir, "admission_rows")
+    sheets.append_new_lines(spark, sheets.land_admission_lines(read_table(spark, tables_dir, "admission_rows")), target)
+    return spark.read.parquet(target).select(*schemas.ADMISSION_LANDING, *schemas.ADMISSION_SHEET)
 
 
 def late_lines(lines: DataFrame, allowance_seconds: int = 3600) -> DataFrame:

@@ -69,14 +69,29 @@ def gender_profile_by_institution(spark: SparkSession, tables_dir: str) -> DataF
     return stats.gender_profile_by_institution(_clean(spark, tables_dir))
 
 
+def _model_path(spark: SparkSession, tables_dir: str) -> str:
+    from registrar.plans.runs import run_id_for
+    from registrar.session import work_root
+
+    return f"{work_root(spark)}/registrar/models/cgpa/{run_id_for(tables_dir)}"
+
+
 def predict_cgpa(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fitted coefficients, R² and n; ``save_model`` writes them for later scoring."""
-    return stats.predict_cgpa(_clean(spark, tables_dir))
+    """Fit the CGPA model, save its coefficients for scoring, and return them with R² and n."""
+    path = _model_path(spark, tables_dir)
+    save_model(stats.predict_cgpa(_clean(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def predict_cgpa_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every complete row with the saved model (fitted here when none is saved yet)."""
+    from registrar.plans.runs import _read_or_none
+
     clean = _clean(spark, tables_dir)
-    return stats.predict_cgpa_scores(clean, stats.predict_cgpa(clean))
+    model = _read_or_none(spark, _model_path(spark, tables_dir))
+    if model is None:
+        model = predict_cgpa(spark, tables_dir)
+    return stats.predict_cgpa_scores(clean, model)
 
 
 def save_model(model: DataFrame, path: str) -> None:
