@@ -163,12 +163,8 @@ def skipped_enrolments(spark: SparkSession, tables_dir: str, session: int = CURR
 
 
 def cascade_department_to_registrations(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    from registrar.operators.ordering import one_row_per
-
     run = build_run(spark, tables_dir, session)
-    out = regs.cascade_department_to_registrations(
-        one_row_per(run.t.registrations, "key"), run.students_next, run.events, session
-    )
+    out = regs.cascade_department_to_registrations(run.t.registrations, run.students_next, run.events, session)
     return out.select(*schemas.REGISTRATIONS)
 
 
@@ -242,7 +238,8 @@ def registration_import_resume(
 ) -> DataFrame:
     """Run or resume the import; returns the registrations table it finally publishes."""
     result = _import(spark, tables_dir, session, run_ts)
-    return result.published["registrations"].select(*schemas.REGISTRATIONS)
+    regs_next = result.published["registrations"]
+    return regs_next.select(*schemas.REGISTRATIONS).withColumn("session_id_fk", F.col("session_id_fk").cast("long"))
 
 
 def _accounts(spark: SparkSession, tables_dir: str, rule: str, run_ts=None) -> DataFrame:

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from registrar import schemas
 from registrar.operators import audit, enrolment, registrations, staging, students, summary
-from registrar.operators.ordering import one_row_per
 from registrar.sources.tables import read_table
 
 Keep = Callable[[str, DataFrame], DataFrame]
@@ -54,21 +53,42 @@ class StoredTables:
     registrations: DataFrame
     course_summary: DataFrame
     staging: DataFrame | None = None
+    # Where each table lives, for publishing only what a run changes.
+    parts: dict | None = None
+
+    NAMES = (
+        "faculties",
+        "departments",
+        "programmes",
+        "courses",
+        "students",
+        "enrolments",
+        "accounts",
+        "registrations",
+        "course_summary",
+    )
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> StoredTables:
-        names = [
-            "faculties",
-            "departments",
-            "programmes",
-            "courses",
-            "students",
-            "enrolments",
-            "accounts",
-            "registrations",
-            "course_summary",
-        ]
-        return cls(*(read_table(spark, root, n) for n in names))
+        from registrar.plans.runs import TablePart
+        from registrar.sources.tables import table_path
+
+        tables = cls(*(read_table(spark, root, n) for n in cls.NAMES))
+        tables.parts = {n: [TablePart(table_path(root, n))] for n in cls.NAMES}
+        return tables
+
+    @classmethod
+    def from_published(cls, spark: SparkSession, store: str, reference_dir: str) -> StoredTables:
+        """The state a previous import published under ``store``; dimensions from ``reference_dir``."""
+        from registrar.plans.runs import published_tables, read_parts
+
+        published = published_tables(spark, store)
+        tables = cls.load(spark, reference_dir)
+        for name, parts in published.items():
+            if name in cls.NAMES or name == "staging":
+                setattr(tables, name, read_parts(spark, parts))
+                tables.parts[name] = parts
+        return tables
 
 
 def latest_time(df: DataFrame, column: str) -> Column:
@@ -189,7 +209,7 @@ class RegistrationRun:
     @cached_property
     def registrations_cascaded(self) -> DataFrame:
         df = registrations.cascade_department_to_registrations(
-            one_row_per(self.t.registrations, "key"), self.students_next, self.events, self.session
+            self.t.registrations, self.students_next, self.events, self.session
         )
         return self.keep("registrations_cascaded", df)
 
@@ -320,6 +340,10 @@ PUBLISHED_PARTITIONS = {
     "audit": ["log"],
 }
 
+# Tables a session's import changes in that session only: a run writes that
+# session's partition and keeps the other sessions where they are.
+SESSION_TABLES = {"registrations": "session_id_fk", "enrolments": "session_id_fk", "staging": "result_session_id"}
+
 
 @dataclass
 class ImportResult:
@@ -355,5 +379,10 @@ def run_registration_import(
     run = RegistrationRun(lines, tables, session, F.lit(run_ts).cast("timestamp_ntz"), keep=folder.keep)
     report = folder.keep("run_summary", run.run_summary)
     outputs = {**run.next_tables(), "audit": run.audit, "run_summary": report}
-    published = folder.publish(outputs, PUBLISHED_PARTITIONS)
+    layered = {}
+    for name, column in SESSION_TABLES.items():
+        base = (tables.parts or {}).get(name)
+        if base:
+            layered[name] = (base, column, [session])
+    published = folder.publish(outputs, PUBLISHED_PARTITIONS, layered)
     return ImportResult(run, report, published)

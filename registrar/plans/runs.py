@@ -15,11 +15,44 @@ any file system the cluster shares (HDFS, object stores, NFS).
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class TablePart:
+    """One folder of a published table, minus the partition values later runs replaced."""
+
+    path: str
+    column: str | None = None
+    exclude: tuple = ()
+    schema: str | None = None
+
+    def excluding(self, column: str, values: list) -> TablePart:
+        return TablePart(self.path, column, tuple(sorted(set(self.exclude) | set(values))), self.schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read
+        if self.schema:
+            reader = reader.schema(StructType.fromJson(json.loads(self.schema)))
+        df = reader.parquet(self.path)
+        if self.column and self.exclude:
+            df = df.where(~F.col(self.column).isin(*self.exclude) | F.col(self.column).isNull())
+        return df
+
+
+def read_parts(spark: SparkSession, parts: list[TablePart]) -> DataFrame:
+    """A published table: the union of its parts (columns matched by name)."""
+    out = parts[0].read(spark)
+    for p in parts[1:]:
+        out = out.unionByName(p.read(spark).select(*out.columns))
+    return out
 
 
 class StopRun(RuntimeError):
@@ -48,6 +81,7 @@ class RunFolder:
         self.dir = f"{self.root}/runs/{run_id}"
         self.progress_path = f"{self.dir}/_progress"
         self.stop_after = stop_after
+        self.schemas: dict[str, str | None] = {}
         self.done = self._load_progress()
         self.written: list[str] = []
 
@@ -56,12 +90,23 @@ class RunFolder:
         if log is None:
             return {}
         # A handful of rows, one per finished step.
-        return {r["step"]: r["path"] for r in log.select("step", "path").collect()}
+        rows = log.select("step", "path", "schema").collect()
+        self.schemas = {r["step"]: r["schema"] for r in rows}
+        return {r["step"]: r["path"] for r in rows}
 
-    def _record(self, step: str, path: str) -> None:
-        row = self.spark.createDataFrame([(step, path)], "step string, path string")
+    def _record(self, step: str, path: str, schema: str | None = None) -> None:
+        row = self.spark.createDataFrame([(step, path, schema)], "step string, path string, schema string")
         row.coalesce(1).write.mode("append").parquet(self.progress_path)
         self.done[step] = path
+        self.schemas[step] = schema
+
+    def _read_step(self, step: str) -> DataFrame:
+        schema = self.schemas.get(step)
+        reader = self.spark.read
+        if schema:
+            # Partition columns keep their written types instead of inferred ones.
+            reader = reader.schema(StructType.fromJson(json.loads(schema)))
+        return reader.parquet(self.done[step])
 
     def keep(self, step: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` once per run and return it read back from storage."""
@@ -71,40 +116,65 @@ class RunFolder:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            self._record(step, path)
+            self._record(step, path, df.schema.json())
             self.written.append(step)
             if self.stop_after == step:
                 raise StopRun(step)
-        return self.spark.read.parquet(self.done[step])
+        return self._read_step(step)
 
     def publish(
         self,
         tables: dict[str, DataFrame],
         partitions: dict[str, list[str]] | None = None,
+        layered: dict[str, tuple[list[TablePart], str, list]] | None = None,
         manifest_root: str | None = None,
     ) -> dict[str, DataFrame]:
-        """Write every table, then make them visible together through the manifest."""
-        paths = {}
+        """Write every table, then make them visible together through the manifest.
+
+        ``layered`` maps a table to (its current parts, partition column,
+        replaced values): only the rows of the replaced values are written; the
+        current parts stay where they are, with those values excluded.
+        """
+        parts: dict[str, list[TablePart]] = {}
+        layered = layered or {}
         for name, df in tables.items():
-            self.keep(f"publish_{name}", df, (partitions or {}).get(name))
-            paths[name] = self.done[f"publish_{name}"]
+            if name in layered:
+                base, column, values = layered[name]
+                written = df.where(F.col(column).isin(*values))
+                self.keep(f"publish_{name}", written, [column])
+                kept = [p.excluding(column, values) for p in base]
+                step = f"publish_{name}"
+                parts[name] = kept + [TablePart(self.done[step], schema=self.schemas.get(step))]
+            else:
+                step = f"publish_{name}"
+                self.keep(step, df, (partitions or {}).get(name))
+                parts[name] = [TablePart(self.done[step], schema=self.schemas.get(step))]
         manifest = f"{(manifest_root or self.root).rstrip('/')}/manifest"
         if "published" not in self.done:
-            rows = [(self.run_id, name, path) for name, path in paths.items()]
-            entries = self.spark.createDataFrame(rows, "run_id string, table_name string, path string")
+            rows = [
+                (self.run_id, name, p.path, p.column, list(p.exclude), p.schema) for name, ps in parts.items() for p in ps
+            ]
+            entries = self.spark.createDataFrame(
+                rows, "run_id string, table_name string, path string, part_column string, exclude array<bigint>, schema string"
+            )
             entries.withColumn("published_ts", F.current_timestamp()).coalesce(1).write.mode("append").parquet(manifest)
             self._record("published", manifest)
-        return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        return {name: read_parts(self.spark, ps) for name, ps in parts.items()}
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Latest published path of each table under ``root`` (empty before any run)."""
+def published_tables(spark: SparkSession, root: str) -> dict[str, list[TablePart]]:
+    """Parts of each table as last published under ``root`` (empty before any run)."""
     log = _read_or_none(spark, f"{root.rstrip('/')}/manifest")
     if log is None:
         return {}
-    latest = log.groupBy("table_name").agg(F.max_by("path", "published_ts").alias("path"))
-    # One row per table name.
-    return {r["table_name"]: r["path"] for r in latest.collect()}
+    latest = log.groupBy("table_name").agg(F.max_by("run_id", "published_ts").alias("run_id"))
+    rows = log.join(latest, ["table_name", "run_id"]).collect()
+    # A few rows per table: its parts.
+    out: dict[str, list[TablePart]] = {}
+    for r in rows:
+        part = TablePart(r["path"], r["part_column"], tuple(r["exclude"] or ()), r["schema"])
+        out.setdefault(r["table_name"], []).append(part)
+    return out
 
 
 class ScratchFolder:
