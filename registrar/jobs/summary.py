@@ -62,11 +62,26 @@ def insert_only_course_summary(spark: SparkSession, tables_dir: str, session: in
 
 
 def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
-    """The whole course summary after refreshing one session's groups."""
+    """Refresh one session's summary rows and return the whole next course summary.
+
+    Only the session's partition is written (under the shared working
+    folder); the other sessions are read where they are stored.
+    """
+    from registrar.plans.runs import TablePart
+    from registrar.plans.summary_refresh import run_summary_refresh
+    from registrar.session import work_root
+    from registrar.sources.tables import table_path
+
     regs = _registrations(spark, tables_dir)
+    if run_ts is None:
+        # One scalar: the latest registration time, as the other summary jobs use.
+        latest = regs.agg(F.max("date_registered")).first()[0]
+        run_ts = str(latest)
     stored = read_table(spark, tables_dir, "course_summary")
-    written = summary.merge_summary(stored, summary.enrolment_counts(regs, session), _run_ts(regs, run_ts))
-    return summary.next_summary(stored, written).select(*schemas.COURSE_SUMMARY)
+    parts = [TablePart(table_path(tables_dir, "course_summary"))]
+    root = f"{work_root(spark)}/registrar/summary_refresh"
+    out = run_summary_refresh(spark, regs, stored, parts, root, session, str(run_ts), source=tables_dir)
+    return out.select(*schemas.COURSE_SUMMARY).withColumn("session_id_fk", F.col("session_id_fk").cast("long"))
 
 
 def student_course_load(spark: SparkSession, tables_dir: str, session: int | None = None) -> DataFrame:
