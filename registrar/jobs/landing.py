@@ -61,3 +61,15 @@ def late_lines(lines: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
 
 def late_registration_lines(spark: SparkSession, tables_dir: str, allowance_seconds: int = 3600) -> DataFrame:
     return late_lines(read_table(spark, tables_dir, "registration_rows"), allowance_seconds)
+
+
+# Reference SQL (DuckDB): lines landing after a line exported over an hour after them.
+LATE_REGISTRATION_LINES_SQL = """
+WITH one AS (SELECT * FROM registration_rows QUALIFY row_number() OVER (PARTITION BY row_seq) = 1),
+d AS (SELECT landed_ts, MAX(exported_ts) AS m FROM one GROUP BY landed_ts),
+p AS (SELECT landed_ts, MAX(m) OVER (ORDER BY landed_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM d)
+SELECT o.row_seq, o.source_file, o.run_session, o.exported_ts, o.landed_ts,
+       CAST(floor((epoch_us(o.landed_ts) - epoch_us(o.exported_ts)) / 1000000) AS BIGINT) AS delay
+FROM one o JOIN p ON o.landed_ts = p.landed_ts
+WHERE p.pm > o.exported_ts + INTERVAL 3600 SECOND
+"""

@@ -29,6 +29,7 @@ from registrar.operators.lookup import (
     faculty_lookup,
     programme_lookup,
 )
+from registrar.functions.text import sql_norm
 from registrar.operators.ordering import assign_ids, first_per_key, max_or_zero, one_row_per
 
 
@@ -266,7 +267,7 @@ def sheet_quality_report(batch_lines: DataFrame, staged: DataFrame) -> DataFrame
     )
 
 
-def _clean_values_sql(session: int = 16) -> str:
+def _clean_values_sql(session: int = 16, raw: tuple[str, ...] = ()) -> str:
     from registrar.functions.text import SQL_SPACE, sql_cap_first, sql_norm, sql_strip
 
     def n(col: str) -> str:
@@ -293,7 +294,7 @@ SELECT row_seq, m AS matric_no,
        CASE WHEN {n('session_name')} IN ('', 'first') THEN 1 ELSE 2 END AS semester_id,
        CASE {n('course_status')} WHEN 'compulsory' THEN 'C' WHEN 'required' THEN 'R'
             WHEN 'external' THEN 'E' WHEN 'elective' THEN 'E' ELSE 'C' END AS course_status,
-       coalesce({sql_strip('substr(student_faculty, 12)')}, '') AS student_faculty
+       coalesce({sql_strip('substr(student_faculty, 12)')}, '') AS student_faculty{''.join(f", {c}" for c in raw)}
 FROM lines
 """
 
@@ -309,3 +310,61 @@ SELECT matric_no, level_id, first_row_seq,
        CAST(row_number() OVER (PARTITION BY matric_no ORDER BY first_row_seq) AS INTEGER) AS level_rank
 FROM pairs
 """
+
+
+def _org_staged_sql(session: int = 16) -> str:
+    """DuckDB: cleaned lines with their resolved faculty and department ids."""
+    from registrar.functions.text import sql_norm
+
+    clean = _clean_values_sql(session, ("student_department", "level AS level_raw"))
+    return f"""
+WITH clean AS ({clean}),
+fac AS (SELECT {sql_norm('faculty')} AS k, MAX(id) AS faculty_id FROM faculties WHERE faculty IS NOT NULL GROUP BY 1),
+dep AS (SELECT {sql_norm('title')} AS k, MAX(id) AS departments_id FROM departments WHERE title IS NOT NULL GROUP BY 1),
+staged AS (
+    SELECT c.*, fac.faculty_id, dep.departments_id FROM clean c
+    LEFT JOIN fac ON lower(c.student_faculty) = fac.k
+    LEFT JOIN dep ON {sql_norm('c.student_department')} = dep.k
+)"""
+
+
+# Reference SQL (DuckDB) for the org-unit checks of the current session's staged rows.
+QUARANTINE_UNRESOLVED_SQL = (
+    _org_staged_sql()
+    + f"""
+SELECT row_seq, matric_no AS matricno, surname, firstname, middlename, gender, student_faculty AS faculty_raw,
+       coalesce({sql_norm('student_department')}, '') AS department_raw
+FROM staged WHERE faculty_id IS NULL OR departments_id IS NULL
+"""
+)
+
+UNMATCHED_ORG_NAMES_SQL = (
+    _org_staged_sql()
+    + f"""
+SELECT kind, value, CAST(COUNT(*) AS BIGINT) AS rows FROM (
+    SELECT 'faculty' AS kind, lower(student_faculty) AS value FROM staged WHERE faculty_id IS NULL
+    UNION ALL
+    SELECT 'department', coalesce({sql_norm('student_department')}, '') FROM staged WHERE departments_id IS NULL
+) GROUP BY kind, value
+"""
+)
+
+FACULTY_FROM_DEPARTMENT_SQL = (
+    _org_staged_sql()
+    + """
+SELECT s.row_seq, coalesce(s.faculty_id, d.faculty_id_fk) AS faculty_id,
+       CASE WHEN s.faculty_id IS NOT NULL THEN 'sheet' WHEN d.faculty_id_fk IS NOT NULL THEN 'department' END
+           AS faculty_source
+FROM staged s LEFT JOIN departments d ON d.id = s.departments_id
+"""
+)
+
+ADMISSION_SESSION_SQL = (
+    _org_staged_sql()
+    + f"""
+SELECT row_seq, matric_no,
+       CAST(CASE WHEN {sql_norm("coalesce(level_raw, '')")} IN ('100', '200_de', '300_de') THEN 16 END AS INTEGER)
+           AS admission_session
+FROM staged
+"""
+)

@@ -482,3 +482,80 @@ SELECT gender, n, skewness, excess_kurtosis,
        EXP(-(n / 6.0 * (skewness * skewness + excess_kurtosis * excess_kurtosis / 4)) / 2) AS p
 FROM s
 """
+
+GENDER_PROFILE_BY_INSTITUTION_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+g AS (
+    SELECT institution, gender, CAST(COUNT(*) AS BIGINT) AS students, CAST(COUNT(cgpa) AS BIGINT) AS n_cgpa,
+           AVG(cgpa) AS mean_cgpa, STDDEV_SAMP(cgpa) AS sd_cgpa
+    FROM clean GROUP BY institution, gender
+)
+SELECT institution, gender, students, CAST(students AS DOUBLE) / SUM(students) OVER (PARTITION BY institution) AS share,
+       n_cgpa, mean_cgpa, sd_cgpa
+FROM g
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+s AS (SELECT gender, cgpa FROM clean WHERE cgpa IS NOT NULL),
+b AS (
+    SELECT gender, CASE WHEN cgpa = 5 THEN 10 ELSE CAST(floor(cgpa / 0.5) AS INTEGER) + 1 END AS bin
+    FROM s WHERE cgpa BETWEEN 0 AND 5
+),
+grid AS (SELECT gender, CAST(unnest(range(1, 11)) AS INTEGER) AS bin FROM (SELECT DISTINCT gender FROM s))
+SELECT grid.gender, grid.bin, (grid.bin - 1) * 0.5 AS bin_lo, grid.bin * 0.5 AS bin_hi, CAST(COUNT(b.bin) AS BIGINT) AS count
+FROM grid LEFT JOIN b ON grid.gender IS NOT DISTINCT FROM b.gender AND grid.bin = b.bin
+GROUP BY grid.gender, grid.bin
+"""
+
+FLAG_OUTLIERS_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+s AS (SELECT student_id, cgpa FROM clean WHERE cgpa IS NOT NULL),
+q AS (SELECT quantile_cont(cgpa, 0.25) AS q1, quantile_cont(cgpa, 0.75) AS q3 FROM s)
+SELECT s.student_id, CAST(NULL AS VARCHAR) AS group_value, s.cgpa,
+       (s.cgpa < q.q1 - 1.5 * (q.q3 - q.q1) OR s.cgpa > q.q3 + 1.5 * (q.q3 - q.q1)) AS is_outlier
+FROM s, q
+"""
+
+HANDLE_MISSING_SCORES_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+f AS (SELECT gender, median(cgpa) AS fill FROM clean GROUP BY gender)
+SELECT c.student_id, c.gender, c.institution, c.level, c.course, coalesce(c.cgpa, f.fill) AS cgpa, c.utme_score,
+       c.waec_points, (c.cgpa IS NULL AND f.fill IS NOT NULL) AS cgpa_imputed
+FROM clean c LEFT JOIN f ON c.gender IS NOT DISTINCT FROM f.gender
+"""
+
+DENSITY_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+s AS (SELECT gender, cgpa FROM clean WHERE cgpa IS NOT NULL),
+st AS (
+    SELECT gender, COUNT(*) AS n, STDDEV_SAMP(cgpa) * POWER(COUNT(*), -0.2) AS h FROM s
+    GROUP BY gender HAVING COUNT(*) >= 2 AND STDDEV_SAMP(cgpa) > 0
+),
+grid AS (SELECT gender, n, h, CAST(unnest(range(0, 51)) AS DOUBLE) * 0.1 AS x FROM st)
+SELECT grid.gender, grid.x,
+       SUM(EXP(-POWER((grid.x - s.cgpa) / grid.h, 2) / 2)) / SQRT(2 * PI()) / (grid.n * grid.h) AS density,
+       grid.h AS bandwidth
+FROM grid JOIN s ON grid.gender IS NOT DISTINCT FROM s.gender
+GROUP BY grid.gender, grid.x, grid.n, grid.h
+"""
+
+PREDICT_CGPA_SQL = f"""
+WITH clean AS ({CLEAN_PERFORMANCE_SQL}),
+r AS (SELECT cgpa, utme_score AS u, CAST(waec_points AS DOUBLE) AS w FROM clean
+      WHERE cgpa IS NOT NULL AND utme_score IS NOT NULL AND waec_points IS NOT NULL),
+m AS (
+    SELECT COUNT(*) AS n, AVG(cgpa) AS my, AVG(u) AS mu, AVG(w) AS mw, VAR_POP(u) AS vu, VAR_POP(w) AS vw,
+           VAR_POP(cgpa) AS vy, COVAR_POP(u, w) AS cuw, COVAR_POP(u, cgpa) AS cuy, COVAR_POP(w, cgpa) AS cwy
+    FROM r
+),
+b AS (
+    SELECT *, (cuy * vw - cwy * cuw) / (vu * vw - cuw * cuw) AS b1, (cwy * vu - cuy * cuw) / (vu * vw - cuw * cuw) AS b2
+    FROM m
+)
+SELECT 'intercept' AS term, my - b1 * mu - b2 * mw AS value FROM b
+UNION ALL SELECT 'utme_score', b1 FROM b
+UNION ALL SELECT 'waec_points', b2 FROM b
+UNION ALL SELECT 'r2', (b1 * cuy + b2 * cwy) / vy FROM b
+UNION ALL SELECT 'n', CAST(n AS DOUBLE) FROM b
+"""

@@ -197,3 +197,17 @@ def normalize_nulls(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, column
 
     targets = set(columns or [c for c, t in df.dtypes if t == "string"])
     return df.select(*[(F.when(~strip(c).isin(*tokens), F.col(c)).alias(c) if c in targets else F.col(c)) for c in df.columns])
+
+
+def _landed_sql(table: str, landing: list[str], sheet_columns: list[str]) -> str:
+    cells = ", ".join(f"NULLIF({c}, '') AS {c}" for c in sheet_columns)
+    return f"""
+SELECT {", ".join(landing)}, {cells}
+FROM {table}
+QUALIFY row_number() OVER (PARTITION BY row_seq) = 1
+"""
+
+
+# Reference SQL (DuckDB): the landed line tables, one row per row_seq, '' cells as NULL.
+LAND_REGISTRATION_SHEETS_SQL = _landed_sql("registration_rows", schemas.REGISTRATION_LANDING, schemas.REGISTRATION_SHEET)
+LAND_ADMISSION_SHEETS_SQL = _landed_sql("admission_rows", schemas.ADMISSION_LANDING, schemas.ADMISSION_SHEET)
