@@ -220,11 +220,12 @@ def table_growth(spark: SparkSession, tables_dir: str, session: int = CURRENT_SE
 
 def _import(spark: SparkSession, tables_dir: str, session: int, run_ts):
     from registrar.plans.registration_import import run_registration_import
+    from registrar.plans.runs import run_id_for
     from registrar.session import work_root
 
     lines = read_table(spark, tables_dir, "registration_rows")
     tables = StoredTables.load(spark, tables_dir)
-    root = f"{work_root(spark)}/registrar/registration_import"
+    root = f"{work_root(spark)}/registrar/registration_import/{run_id_for(tables_dir)}"
     return run_registration_import(spark, lines, tables, root, session, run_ts, source=tables_dir)
 
 

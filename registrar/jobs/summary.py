@@ -69,6 +69,7 @@ def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT
     """
     from registrar.plans.runs import TablePart
     from registrar.plans.summary_refresh import run_summary_refresh
+    from registrar.plans.runs import run_id_for
     from registrar.session import work_root
     from registrar.sources.tables import table_path
 
@@ -79,7 +80,7 @@ def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT
         run_ts = str(latest)
     stored = read_table(spark, tables_dir, "course_summary")
     parts = [TablePart(table_path(tables_dir, "course_summary"))]
-    root = f"{work_root(spark)}/registrar/summary_refresh"
+    root = f"{work_root(spark)}/registrar/summary_refresh/{run_id_for(tables_dir)}"
     out = run_summary_refresh(spark, regs, stored, parts, root, session, str(run_ts), source=tables_dir)
     return out.select(*schemas.COURSE_SUMMARY).withColumn("session_id_fk", F.col("session_id_fk").cast("long"))
 

@@ -59,18 +59,29 @@ class StopRun(RuntimeError):
     """Raised on purpose to stop a run after a given step (used to test restarts)."""
 
 
+# Version of the layout of saved run state (step outputs, progress logs,
+# stream state). Raised whenever saved state from earlier code must not be
+# resumed; it is part of every run id, so old state is simply never found.
+STATE_LAYOUT = 4
+
+
 def run_id_for(*parts: object) -> str:
-    text = "|".join(str(p) for p in parts)
+    text = "|".join(str(p) for p in (STATE_LAYOUT, *parts))
     return hashlib.sha256(text.encode()).hexdigest()[:20]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, merge: bool = False) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.option("mergeSchema", True) if merge else spark.read
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
 
+def _column(df: DataFrame, name: str, ddl: str):
+    return F.col(name) if name in df.columns else F.lit(None).cast(ddl)
+
+
 class RunFolder:
     """Step outputs of one run under ``<root>/runs/<run_id>``."""
 
@@ -86,11 +97,11 @@ class RunFolder:
         self.written: list[str] = []
 
     def _load_progress(self) -> dict[str, str]:
-        log = _read_or_none(self.spark, self.progress_path)
+        log = _read_or_none(self.spark, self.progress_path, merge=True)
         if log is None:
             return {}
         # A handful of rows, one per finished step.
-        rows = log.select("step", "path", "schema").collect()
+        rows = log.select("step", "path", _column(log, "schema", "string").alias("schema")).collect()
         self.schemas = {r["step"]: r["schema"] for r in rows}
         return {r["step"]: r["path"] for r in rows}
 
@@ -164,9 +175,18 @@ class RunFolder:
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, list[TablePart]]:
     """Parts of each table as last published under ``root`` (empty before any run)."""
-    log = _read_or_none(spark, f"{root.rstrip('/')}/manifest")
+    log = _read_or_none(spark, f"{root.rstrip('/')}/manifest", merge=True)
     if log is None:
         return {}
+    log = log.select(
+        "run_id",
+        "table_name",
+        "path",
+        "published_ts",
+        _column(log, "part_column", "string").alias("part_column"),
+        _column(log, "exclude", "array<bigint>").alias("exclude"),
+        _column(log, "schema", "string").alias("schema"),
+    )
     latest = log.groupBy("table_name").agg(F.max_by("run_id", "published_ts").alias("run_id"))
     rows = log.join(latest, ["table_name", "run_id"]).collect()
     # A few rows per table: its parts.
