@@ -2,8 +2,8 @@
 
 A run has an id derived from its inputs and parameters, so a restarted job
 finds the work of the attempt that stopped. Every step output is written to
-a fresh attempt folder and only then recorded in the run's progress log; an
-attempt cut off mid-write is never recorded and therefore never read.
+an attempt folder that counts only once Spark has committed it (its
+``_SUCCESS`` marker); an attempt cut off mid-write is never read.
 Published tables become visible through one manifest row per table, written
 in a single job after every table of the run is complete, so readers see all
 of a run's tables or none of them.
@@ -59,10 +59,10 @@ class StopRun(RuntimeError):
     """Raised on purpose to stop a run after a given step (used to test restarts)."""
 
 
-# Version of the layout of saved run state (step outputs, progress logs,
+# Version of the layout of saved run state (step outputs, markers, manifests,
 # stream state). Raised whenever saved state from earlier code must not be
 # resumed; it is part of every run id, so old state is simply never found.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def run_id_for(*parts: object) -> str:
@@ -83,55 +83,60 @@ def _column(df: DataFrame, name: str, ddl: str):
 
 
 class RunFolder:
-    """Step outputs of one run under ``<root>/runs/<run_id>``."""
+    """Step outputs of one run under ``<root>/runs/<run_id>``.
+
+    Each step writes ``<step>/attempt=<n>``. Spark's commit protocol leaves a
+    ``_SUCCESS`` marker in a folder only once the whole write committed, so a
+    step is finished when one of its attempts carries the marker; an attempt
+    cut off mid-write has none and is never read. Checking a marker lists a
+    path and launches no job, and nothing is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str, run_id: str, stop_after: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id
         self.dir = f"{self.root}/runs/{run_id}"
-        self.progress_path = f"{self.dir}/_progress"
         self.stop_after = stop_after
+        self.done: dict[str, str] = {}
         self.schemas: dict[str, str | None] = {}
-        self.done = self._load_progress()
         self.written: list[str] = []
 
-    def _load_progress(self) -> dict[str, str]:
-        log = _read_or_none(self.spark, self.progress_path, merge=True)
-        if log is None:
-            return {}
-        # A handful of rows, one per finished step.
-        rows = log.select("step", "path", _column(log, "schema", "string").alias("schema")).collect()
-        self.schemas = {r["step"]: r["schema"] for r in rows}
-        return {r["step"]: r["path"] for r in rows}
-
-    def _record(self, step: str, path: str, schema: str | None = None) -> None:
-        row = self.spark.createDataFrame([(step, path, schema)], "step string, path string, schema string")
-        row.coalesce(1).write.mode("append").parquet(self.progress_path)
-        self.done[step] = path
-        self.schemas[step] = schema
-
-    def _read_step(self, step: str) -> DataFrame:
-        schema = self.schemas.get(step)
-        reader = self.spark.read
-        if schema:
-            # Partition columns keep their written types instead of inferred ones.
-            reader = reader.schema(StructType.fromJson(json.loads(schema)))
-        return reader.parquet(self.done[step])
+    def _exists(self, path: str) -> bool:
+        try:
+            self.spark.read.format("binaryFile").load(path)
+            return True
+        except AnalysisException:
+            return False
+
+    def _find(self, step: str) -> tuple[str | None, int]:
+        """The committed attempt of ``step`` (if any) and the next free attempt number."""
+        n = 1
+        while self._exists(f"{self.dir}/{step}/attempt={n}"):
+            if self._exists(f"{self.dir}/{step}/attempt={n}/_SUCCESS"):
+                return f"{self.dir}/{step}/attempt={n}", n
+            n += 1
+        return None, n
 
     def keep(self, step: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` once per run and return it read back from storage."""
         if step not in self.done:
-            path = f"{self.dir}/{step}/attempt={uuid.uuid4().hex}"
-            writer = df.write
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-            self._record(step, path, df.schema.json())
-            self.written.append(step)
-            if self.stop_after == step:
+            found, attempt = self._find(step)
+            if found is None:
+                path = f"{self.dir}/{step}/attempt={attempt}"
+                writer = df.write
+                if partition_by:
+                    writer = writer.partitionBy(*partition_by)
+                writer.parquet(path)
+                self.written.append(step)
+                found = path
+            self.done[step] = found
+            self.schemas[step] = df.schema.json()
+            if self.stop_after == step and step in self.written:
                 raise StopRun(step)
-        return self._read_step(step)
+        # Partition columns keep their written types instead of inferred ones.
+        schema = StructType.fromJson(json.loads(self.schemas[step]))
+        return self.spark.read.schema(schema).parquet(self.done[step])
 
     def publish(
         self,
@@ -161,15 +166,17 @@ class RunFolder:
                 self.keep(step, df, (partitions or {}).get(name))
                 parts[name] = [TablePart(self.done[step], schema=self.schemas.get(step))]
         manifest = f"{(manifest_root or self.root).rstrip('/')}/manifest"
-        if "published" not in self.done:
+        # The "r" keeps the partition value text (an all-digit id would be read as a number).
+        marker = f"{manifest}/run_id=r{self.run_id}"
+        if not self._exists(f"{marker}/_SUCCESS"):
             rows = [
                 (self.run_id, name, p.path, p.column, list(p.exclude), p.schema) for name, ps in parts.items() for p in ps
             ]
             entries = self.spark.createDataFrame(
                 rows, "run_id string, table_name string, path string, part_column string, exclude array<bigint>, schema string"
             )
-            entries.withColumn("published_ts", F.current_timestamp()).coalesce(1).write.mode("append").parquet(manifest)
-            self._record("published", manifest)
+            entries = entries.withColumn("published_ts", F.current_timestamp()).drop("run_id")
+            entries.coalesce(1).write.mode("overwrite").parquet(marker)
         return {name: read_parts(self.spark, ps) for name, ps in parts.items()}
 
 
