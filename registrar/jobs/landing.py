@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.operators.ordering import max_before, one_row_per
+from registrar.operators.ordering import drop_copies, max_before
 from registrar.sources import sheets
 from registrar.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def land_admission_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_lines(lines: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
     """Lines that land after some line exported more than the allowance after them."""
-    one = one_row_per(lines, "row_seq")
+    one = drop_copies(lines)
     landed = one.select("landed_ts", "exported_ts")
     before = max_before(landed, "landed_ts", "exported_ts", "_latest_export_before")
     out = one.join(before, "landed_ts", "left")

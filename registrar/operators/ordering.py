@@ -101,6 +101,17 @@ def last_before(
     )
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Each row once, for tables whose repeated rows are whole copies (re-delivered lines).
+
+    A hash aggregate on every column with a map-side combine: copies inside a
+    partition collapse before the shuffle, and no sort is needed. Only exact
+    when rows sharing a key are identical in every column; otherwise use
+    ``one_row_per``.
+    """
+    return df.distinct()
+
+
 def one_row_per(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` where rows sharing a key are copies (re-delivered lines).
 

@@ -30,7 +30,7 @@ from registrar.operators.lookup import (
     programme_lookup,
 )
 from registrar.functions.text import sql_norm
-from registrar.operators.ordering import assign_ids, first_per_key, max_or_zero, one_row_per
+from registrar.operators.ordering import assign_ids, drop_copies, first_per_key, max_or_zero
 
 
 def registration_batch(rows: DataFrame, session: int) -> DataFrame:
@@ -38,7 +38,7 @@ def registration_batch(rows: DataFrame, session: int) -> DataFrame:
     batch = rows.where(F.col("run_session") == session)
     if "programme" not in batch.columns:
         batch = batch.withColumn("programme", F.lit(None).cast("string"))
-    return one_row_per(batch, "row_seq")
+    return drop_copies(batch)
 
 
 def has_student_number(c: Column | str = "student_number") -> Column:

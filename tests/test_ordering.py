@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from registrar.operators.ordering import assign_ids, first_per_key, last_before, max_before
+from registrar.operators.ordering import assign_ids, drop_copies, first_per_key, last_before, max_before, one_row_per
 
 
 def skewed_rows(n=3000, seed=7):
@@ -54,3 +54,12 @@ def test_max_before_equals_brute_force(spark):
     for t in got:
         earlier = [v for s, v in rows if s < t]
         assert got[t] == (max(earlier) if earlier else None)
+
+
+def test_drop_copies_keeps_each_line_once(spark):
+    # Made-up lines: a third are copies of line 0, others are re-delivered twice, NULLs included.
+    rows = [(0, "hot", None)] * 300 + [(i, f"l{i}", None if i % 4 else i) for i in range(1, 601) for _ in range(1 + i % 2)]
+    df = spark.createDataFrame(rows, "row_seq long, text string, n int").repartition(9)
+    got = sorted(map(tuple, drop_copies(df).collect()), key=str)
+    assert got == sorted(set(rows), key=str)
+    assert sorted(map(tuple, one_row_per(df, "row_seq").collect()), key=str) == got
