@@ -88,8 +88,8 @@ class RunFolder:
     Each step writes ``<step>/attempt=<n>``. Spark's commit protocol leaves a
     ``_SUCCESS`` marker in a folder only once the whole write committed, so a
     step is finished when one of its attempts carries the marker; an attempt
-    cut off mid-write has none and is never read. Checking a marker lists a
-    path and launches no job, and nothing is ever deleted.
+    cut off mid-write has none and is never read. Checking a marker is one
+    file-system call and launches no job, and nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_id: str, stop_after: str | None = None) -> None:
@@ -103,11 +103,11 @@ class RunFolder:
         self.written: list[str] = []
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.format("binaryFile").load(path)
-            return True
-        except AnalysisException:
-            return False
+        """Whether ``path`` exists: one file-system call, whatever the folder holds."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
 
     def _find(self, step: str) -> tuple[str | None, int]:
         """The committed attempt of ``step`` (if any) and the next free attempt number."""
