@@ -71,7 +71,7 @@ def training_schedule(
     max_repeats: int = MAX_REPEATS,
     seed: int = 42,
 ) -> DataFrame:
-    """One row per document: its size, its source's size and target, the words taken, and its first position in training.
+    """One row per document: its size, its source's size and target, the words taken, and its positions in training.
 
     Within a source, documents come in an order given by a hash of id, text
     length and seed, each taking up as many words as it has; the mix goes
@@ -79,11 +79,11 @@ def training_schedule(
     be, and stops within the last document. So a source's taken words equal
     its target but for rounding, and reruns agree.
 
-    Rows: ``doc_id, source, size, source_size, target, taken, position``;
-    ``position`` runs from 0 to 1, NULL where nothing is taken, and the rows
-    are sorted by it across the output. NULL or empty texts have size 0 and
-    take nothing; a NULL source is a source of its own, the last; repeated
-    rows each take their share; other columns are ignored.
+    Rows: ``doc_id, source, size, source_size, target, taken, positions``; a
+    position runs from 0 to 1, one for each time that the document is begun.
+    NULL or empty texts have size 0 and take nothing; a NULL source is a source
+    of its own, the last; repeated rows each take their share; other columns
+    are ignored.
     """
     rows = written_once(
         documents.select(
@@ -115,13 +115,15 @@ def training_schedule(
         .join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
         .withColumn("start", start)
         .withColumn("taken", rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start"))))
-        .withColumn("position", F.when(F.col("taken") > 0, due_time(F.least(F.lit(1.0), F.col("start") / F.col("target")), slope)))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "position")
-        .orderBy("position", "doc_id")
+        .withColumn("starts", F.transform(F.sequence(F.lit(0), F.lit(max_repeats)), lambda r: F.col("start") + r * F.col("source_size")))
+        .withColumn("starts", F.when(F.col("taken") > 0, F.filter("starts", lambda word: word < demand)).otherwise(F.array().cast("array<bigint>")))
+        .withColumn("positions", F.transform("starts", lambda word: due_time(F.least(F.lit(1.0), word / F.col("target")), slope)))
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
     )
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a 5 : 2 : 1 mix of the sources takes, in training order."""
     schedule = training_schedule(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    return schedule.select("doc_id", "size", "source_size", "target", "taken", "position")
+    position = F.get("positions", F.lit(0)).alias("position")
+    return schedule.select("doc_id", "size", "source_size", "target", "taken", position).orderBy("position", "doc_id")

@@ -102,7 +102,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids
             counts = [gram_counts(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([None if c is None else np.log1p(c).astype("<f4").tobytes() for c in counts], pa.binary())], ["lang", "vector"])
 
-    rows = labelled.where(chance < shares[F.col("lang")]).select("lang", "text").mapInArrow(vectors, "lang string, vector binary").where("vector IS NOT NULL").collect()
+    rows = labelled.where(chance < shares[F.col("lang")]).select("lang", "text").distinct().mapInArrow(vectors, "lang string, vector binary").where("vector IS NOT NULL").collect()
     rows.sort(key=lambda row: (row["lang"], row["vector"]))
     if not rows:
         return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH))

@@ -172,22 +172,22 @@ def _covered(size: int, runs: list[dict], length: int) -> np.ndarray:
     return np.cumsum(change)[:size] > 0
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept``: each text's UTF-8 bytes without those in repeated strings.
+def remove_repeats(documents: DataFrame, length: int = LENGTH, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The given columns with ``n_bytes, n_removed, n_spans, kept``: each text's UTF-8 bytes without those in repeated strings.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else in the column, in the same text or another; no string reaches
     across texts, and all are judged on the input. ``n_spans`` counts the
     removed runs. NULL and empty texts have no bytes. Of several rows with the
-    same text of ``length`` bytes or more, nothing is left; other columns are
-    ignored.
+    same text of ``length`` bytes or more, nothing is left.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("node"), "text")
     runs = repeated_runs(texts, length)
     copied = texts.groupBy("node").count().where("count > 1").select("node", F.lit(True).alias("copied"))
     where = texts.select("id", "node").distinct().join(copied, "node", "left").join(runs, ["id", "node"], "left")
     where = where.where("copied OR runs IS NOT NULL").select(F.coalesce("id", F.lit(0)).alias("of"), F.col("id").isNull().alias("none"), F.col("node").alias("text_of"), "copied", "runs")
-    rows = texts.join(where, (F.coalesce("id", F.lit(0)) == F.col("of")) & (F.col("id").isNull() == F.col("none")) & (F.col("node") == F.col("text_of")), "left")
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("node"), F.col("text").alias("_text"), F.struct(*columns).alias("row"))
+    rows = rows.join(where, (F.coalesce("id", F.lit(0)) == F.col("of")) & (F.col("id").isNull() == F.col("none")) & (F.col("node") == F.col("text_of")), "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,9 +202,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 out.append((len(data), int(gone.sum()), borders, data[~gone].tobytes()))
             sizes, removed, spans, kept = map(list, zip(*out, strict=True)) if out else ([], [], [], [])
             numbers = [pa.array(x, pa.int64()) for x in (sizes, removed, spans)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, pa.array(kept, pa.binary())], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.select("id", "text", "copied", "runs").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = rows.select("row", "_text", "copied", "runs")
+    kind = rows.schema["row"].dataType.simpleString()
+    found = rows.mapInArrow(remove, f"row {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return found.select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
