@@ -42,11 +42,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each text's token ids, their number, and whether they decode to the text's very bytes."""
-    ranks = byte_bpe.multilingual_ranks()
-    encoded = byte_bpe.encode_texts(docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).withColumn("doc", F.struct("doc_id", "digest")), ranks, "doc")
-    decoded = byte_bpe.decode_ids(encoded, ranks, "doc")
-    exact = F.sha2("decoded", 256) == F.col("doc.digest")
-    return decoded.select("doc.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
+    docs = docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    coded = byte_bpe.encode_and_decode(docs, byte_bpe.multilingual_ranks(), ("doc_id", "digest"))
+    exact = F.sha2("decoded", 256) == F.col("digest")
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
 
 
 STAGES = [

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 Merging pairs by rank takes a number of passes that grows with the piece.
-Here an Aho-Corasick automaton finds the longest vocabulary entry at each
-byte, and a backtracking scan keeps an entry only if it can stand beside the
+Here an Aho-Corasick automaton, with each byte as a Latin-1 character, finds
+the longest vocabulary entry at a place, and a backtracking scan keeps an entry only if it can stand beside the
 one before it: if merging the bytes of both gives just these two tokens. A
 sequence whose neighbours all fit is the one that merging produces, so ids
 are the same and each byte is visited a bounded number of times.
@@ -14,6 +14,7 @@ import base64
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -31,8 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\x09-\x0d\x20\x85\xa0  -     　"
 #: No piece reaches from a word into the white space after it, so whole words with their space can be remembered.
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Words with at most a space before them that are one piece under the pattern, as most are.
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Entries that a worker remembers, of words and of neighbouring tokens, before it starts anew.
-CACHE_SIZE = 300_000
+CACHE_SIZE = 250_000
 #: Bytes of output that a task gathers before it hands them on.
 BATCH_BYTES = 8 << 20
 
@@ -51,9 +54,15 @@ class BytePairCoder(dict):
         self.automaton.make_automaton()
         self.sizes = {rank: len(entry) for entry, rank in ranks.items()}
         self.reach = max(self.sizes.values())
-        self.neighbours: dict[int, bool] = {}
+        #: For each start of an entry the longest entry within it.
+        self.paths: dict[str, int] = {}
+        for entry in sorted(ranks):
+            for n in range(1, len(entry) + 1):
+                if entry[:n].decode("latin-1") not in self.paths:
+                    self.paths[entry[:n].decode("latin-1")] = ranks[entry[:n]] if entry[:n] in ranks else self.paths[entry[: n - 1].decode("latin-1")]
+        self.choices: dict[int, int] = {}
         self.edges: tuple[dict[int, list[int]], dict[int, list[int]]] = ({}, {})
-        self.prefixes: dict[int, int | None] = {}
+        self.prefixes: dict[int, int] = {}
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one, None for a single byte."""
@@ -77,13 +86,7 @@ class BytePairCoder(dict):
         A token's rank is also the time of its merge. The two stay apart if no
         merge across their border comes before the next merge on either side.
         """
-        key = left << 32 | right
-        known = self.neighbours.get(key)
-        if known is None:
-            if len(self.neighbours) > CACHE_SIZE:
-                self.neighbours.clear()
-            known = self.neighbours[key] = self._apart(self.edge(left, 1), self.edge(right, 0))
-        return known
+        return self._apart(self.edge(left, 1), self.edge(right, 0))
 
     def _apart(self, before: list[int], after: list[int]) -> bool:
         i, j, never = 0, 0, len(self.ranks) << 1
@@ -100,47 +103,64 @@ class BytePairCoder(dict):
             else:
                 j += 1
 
-    def longest(self, text: str) -> int:
-        """The longest entry that the text starts with."""
-        n = self.automaton.longest_prefix(text)  # the automaton follows entries that are not complete too
-        while (token := self.automaton.get(text[:n], -1)) < 0:
-            n -= 1
-        return token
-
-    def prefix(self, token: int) -> int | None:
-        """The longest entry that starts the token and is shorter than it."""
+    def prefix(self, token: int) -> int:
+        """The longest entry that starts the token and is shorter than it, -1 if there is none."""
         if token not in self.prefixes:
             entry = self.entries[token]
-            self.prefixes[token] = next((self.ranks[entry[:n]] for n in range(len(entry) - 1, 0, -1) if entry[:n] in self.ranks), None)
+            self.prefixes[token] = next((self.ranks[entry[:n]] for n in range(len(entry) - 1, 0, -1) if entry[:n] in self.ranks), -1)
         return self.prefixes[token]
 
+    def fitting(self, last: int, token: int) -> int:
+        """The token or its longest prefix that can stand after the last one, -1 if none can."""
+        key = last << 32 | token
+        found = self.choices.get(key)
+        if found is None:
+            if len(self.choices) > CACHE_SIZE:
+                self.choices.clear()
+            found = token
+            while found >= 0 and not self.fit(last, found):
+                found = self.prefix(found)
+            self.choices[key] = found
+        return found
+
     def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        text, end, fit, prefix, sizes = piece.decode("latin-1"), len(piece), self.fit, self.prefix, self.sizes
+        text, end, reach, sizes = piece.decode("latin-1"), len(piece), self.reach, self.sizes
+        follow, paths, choices = self.automaton.longest_prefix, self.paths, self.choices
         tokens: list[int] = []
         dead_ends: set[int] = set()
-        at, last, token = 0, -1, self.longest(text[: self.reach])
+        at, last = 0, -1
         while at < end:
-            while token is not None and (at + sizes[token] in dead_ends or last >= 0 and not fit(last, token)):
-                token = prefix(token)
-            if token is None:  # nothing can start here: take the last token back and try a shorter one
-                dead_ends.add(at)
-                token = tokens.pop()
-                at -= sizes[token]
-                last = tokens[-1] if tokens else -1
-            else:
+            ahead = text[at : at + reach]
+            token = paths[ahead[: follow(ahead)]]
+            if last >= 0:
+                known = choices.get(last << 32 | token)
+                token = self.fitting(last, token) if known is None else known
+            while dead_ends and token >= 0 and at + sizes[token] in dead_ends:
+                token = self.prefix(token)
+                if token >= 0 and last >= 0:
+                    token = self.fitting(last, token)
+            if token >= 0:
                 tokens.append(token)
                 at += sizes[token]
-                last, token = token, self.longest(text[at : at + self.reach]) if at < end else None
+                last = token
+            else:  # nothing can start here: take the last token back and try a shorter one
+                dead_ends.add(at)
+                at -= sizes[tokens.pop()]
+                last = tokens[-1] if tokens else -1
         return tokens
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > CACHE_SIZE:
             self.clear()
-        ids = [token for piece in self.pattern.findall(word) for token in self.encode_piece(piece.encode())]
-        packed = np.array(ids, "<u4").tobytes()
+        pieces = (word,) if _LETTERS.fullmatch(word) else self.pattern.findall(word)
+        if len(pieces) > 1:
+            packed = b"".join(map(self.__getitem__, pieces))
+        else:
+            ids = self.encode_piece(word.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) < 100:
             self[word] = packed
         return packed
@@ -164,46 +184,54 @@ def _worker_coder(content: bytes) -> BytePairCoder:
     return BytePairCoder(parse_ranks(content))
 
 
-def _mapped(rows: DataFrame, rank_file: bytes, method: str, kept: list[str], source: str, target: str) -> DataFrame:
+def _mapped(rows: DataFrame, rank_file: bytes, columns: list[str], source: str, steps: dict[str, str]) -> DataFrame:
+    """The columns and one binary column per step, each made by a method of the coder from the one before, the first from the source."""
     shared = rows.sparkSession.sparkContext.broadcast(rank_file)
+    names = [*columns, *steps]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = getattr(_worker_coder(shared.value), method)
+        coder = _worker_coder(shared.value)
         for batch in batches:
-            start, done, size = 0, [], 0
-            for i, value in enumerate(batch.column(len(kept))):
-                done.append(convert(value.as_py()))
-                size += len(done[-1])
+            start, size, done = 0, 0, [[] for _ in steps]
+            for i, value in enumerate(batch.column(len(columns))):
+                value = value.as_py()
+                for out, method in zip(done, steps.values(), strict=True):
+                    value = getattr(coder, method)(value)
+                    out.append(value)
+                    size += len(value)
                 if size > BATCH_BYTES or i + 1 == batch.num_rows:
-                    own = batch.slice(start, len(done))
-                    yield pa.RecordBatch.from_arrays([*own.columns[: len(kept)], pa.array(done, pa.binary())], [*kept, target])
-                    start, done, size = i + 1, [], 0
+                    own = batch.slice(start, i + 1 - start).columns[: len(columns)]
+                    yield pa.RecordBatch.from_arrays([*own, *[pa.array(out, pa.binary()) for out in done]], names)
+                    start, size, done = i + 1, 0, [[] for _ in steps]
 
-    rows = rows.select(*kept, source)
-    kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema.fields[: len(kept)])
-    return rows.mapInArrow(code, f"{kinds}, `{target}` binary")
+    rows = rows.select(*columns, F.col(source).alias("_source"))
+    kinds = [f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema.fields[:-1]]
+    return rows.mapInArrow(code, ", ".join(kinds + [f"`{name}` binary" for name in steps]))
 
 
-def encode_texts(documents: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id column and ``ids``: each whole text's token ids, packed as little-endian unsigned 32-bit integers.
+def encode_texts(documents: DataFrame, rank_file: bytes, columns: tuple[str, ...] = ("doc_id",), text_column: str = "text") -> DataFrame:
+    """The given columns and ``ids``: each whole text's token ids, packed as little-endian unsigned 32-bit integers.
 
     ``rank_file`` is the content of a rank file. No special tokens are used;
     their strings are ordinary text. A NULL or empty text has no ids (an empty
     value, not NULL). Repeated rows are each encoded; other columns are ignored.
     """
-    return _mapped(documents, rank_file, "encode", [id_column], text_column, "ids")
+    return _mapped(documents, rank_file, list(columns), text_column, {"ids": "encode"})
+
+
+def decode_ids(encoded: DataFrame, rank_file: bytes, columns: tuple[str, ...] = ("doc_id",), ids_column: str = "ids") -> DataFrame:
+    """The given columns and ``decoded``: the bytes that packed ids stand for. NULL ids decode to no bytes."""
+    return _mapped(encoded, rank_file, list(columns), ids_column, {"decoded": "decode"})
 
 
-def decode_ids(encoded: DataFrame, rank_file: bytes, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
-    """The id column, the packed ids and ``decoded``: the bytes they stand for. NULL ids decode to no bytes."""
-    encoded = encoded.select(F.col(id_column), F.col(ids_column), F.col(ids_column).alias("packed"))
-    return _mapped(encoded, rank_file, "decode", [id_column, ids_column], "packed", "decoded")
+def encode_and_decode(documents: DataFrame, rank_file: bytes, columns: tuple[str, ...] = ("doc_id",), text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and, from its ids, ``decode_ids`` in one pass over the documents."""
+    return _mapped(documents, rank_file, list(columns), text_column, {"ids": "encode", "decoded": "decode"})
 
 
 def round_trip_digests(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the bytes that decoding gives."""
-    decoded = decode_ids(encode_texts(documents, rank_file), rank_file)
-    return decoded.select(
+    return encode_and_decode(documents, rank_file).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
