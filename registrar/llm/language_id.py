@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Width of the hashed n-gram vectors.
 WIDTH = 4096
 #: Labelled documents that centroids are learned from, shared evenly by the languages.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 2000
 CENTROIDS = 4
 #: A text whose distance (1 - cosine) from every centroid is larger is of no learned language.
 MAX_DISTANCE = 0.95
@@ -107,9 +107,11 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids
     if not rows:
         return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH))
     langs = np.array([row["lang"] for row in rows])
-    weights = np.stack([np.frombuffer(row["vector"], "<f4") for row in rows]).astype(np.float64)
-    idf = np.log((1 + len(rows)) / (1 + (weights > 0).sum(0))) + 1
-    units = _unit(weights * idf)
+    weights = np.stack([np.frombuffer(row["vector"], "<f4") for row in rows])
+    del rows
+    idf = (np.log((1 + len(langs)) / (1 + np.count_nonzero(weights, axis=0))) + 1).astype(np.float32)
+    weights *= idf
+    units = _unit(weights)
     groups = {lang: _clustered(units[langs == lang], centroids) for lang in sorted(set(langs.tolist()))}
     return CentroidModel(tuple(lang for lang, group in groups.items() for _ in group), np.concatenate(list(groups.values())), idf)
 
