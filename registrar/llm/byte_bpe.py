@@ -35,7 +35,7 @@ _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Words with at most a space before them that are one piece under the pattern, as most are.
 _LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Entries that a worker remembers, of words and of neighbouring tokens, before it starts anew.
-CACHE_SIZE = 250_000
+CACHE_SIZE = 150_000
 #: Bytes of output that a task gathers before it hands them on.
 BATCH_BYTES = 8 << 20
 

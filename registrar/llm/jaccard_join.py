@@ -16,10 +16,11 @@ all that remains is linked already.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,19 +29,28 @@ from registrar.llm.components import connected_components
 from registrar.llm.shingles import mixed, shingle_set
 from registrar.sources.scratch import written_once
 
-#: Sets of at least so many shingles are cut into so many parts; from the last entry on, sizes and parts grow by half.
-PARTS = ((40, 24), (60, 30), (95, 38), (150, 50))
+#: Smaller sets have every shingle as a part of its own.
+CUT_FROM = 150
 
 
-def _class(size: int) -> tuple[int, int]:
+@functools.cache
+def _filling(percent: int) -> float:
+    """How many shingles a part may hold on average so that a quarter more than D parts are not empty, 0 if less than one."""
+    most = 0.0
+    while 1 - math.exp(-most - 0.05) > 1.25 * (most + 0.05) * (100 - percent) / percent:
+        most += 0.05
+    return most if most > 1 else 0.0
+
+
+def _class(size: int, percent: int) -> tuple[int, int]:
     """The smallest size that is cut like ``size``, and the number of parts; (0, 0): every shingle is a part of its own."""
-    least, parts = (0, 0)
-    for start, count in PARTS:
-        if size >= start:
-            least, parts = start, count
-    while least >= PARTS[-1][0] and size >= least * 3 // 2:
-        least, parts = least * 3 // 2, parts * 3 // 2
-    return least, parts
+    filling = _filling(percent)
+    if size < CUT_FROM or not filling:
+        return 0, 0
+    least = CUT_FROM
+    while size >= least * 3 // 2:
+        least = least * 3 // 2
+    return least, math.ceil(least * 1.5 / filling)
 
 
 def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -53,9 +63,9 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """
     size, keys = len(shingles), []
     differ = (100 - percent) * size // percent
-    for least, parts in {_class(size), _class(-(-percent * size // 100))}:
+    for least, parts in {_class(size, percent), _class(-(-percent * size // 100), percent)}:
         if not parts:
-            keys.append(shingles[: differ + 1])
+            keys.append(shingles[: (100 - percent) * size // 100 + 1])
             continue
         part = mixed(shingles) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
@@ -73,31 +83,50 @@ def join_cell(sets: list[np.ndarray], percent: int) -> np.ndarray:
     shingles can be near it, and those already linked to it need no look.
     """
     sizes = np.array([len(x) for x in sets])
-    tokens, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(tokens), np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(tokens))  # rare first
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    tokens = rank[inverse]
+    budget = (100 - percent) * sizes // 100  # shingles of a set that a linked one may lack
+    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    while True:  # a set with more shingles of its own than that has no link; without it others may have none
+        order = np.argsort(tokens)
+        ranked = tokens[order]
+        number = np.cumsum(np.concatenate(([False], ranked[1:] != ranked[:-1])), dtype=np.int32)
+        tokens = np.empty(len(order), np.int32)
+        tokens[order] = number
+        del order, ranked, number
+        counts = np.bincount(tokens)
+        shared = counts[tokens] > 1
+        private = sizes - np.bincount(owner[shared], minlength=len(sets))
+        kept = shared & (private <= budget)[owner]
+        done = np.count_nonzero(kept) == len(tokens)
+        tokens, owner = tokens[kept], owner[kept]
+        if done or not len(tokens):
+            break
+    if not len(tokens):
+        return np.arange(len(sets))
+    rank = np.empty(len(counts), np.int32)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))  # rare first
+    tokens = rank[tokens]
     tokens = tokens[np.lexsort((tokens, owner))]
-    starts = np.concatenate(([0], np.cumsum(sizes)))
-    rare = np.arange(len(tokens)) - starts[owner] <= ((100 - percent) * sizes // 100)[owner]
+    lengths = np.bincount(owner, minlength=len(sets))
+    starts = np.concatenate(([0], np.cumsum(lengths)))
+    rare = np.arange(len(tokens)) - starts[owner] <= (budget - private)[owner]
     by_token = np.flatnonzero(rare)[np.argsort(tokens[rare], kind="stable")]
     members, at = owner[by_token], np.searchsorted(tokens[by_token], np.arange(len(rank) + 1))
     component, marked = np.arange(len(sets)), np.zeros(len(rank), bool)
-    for pivot in range(len(sets)):
+    for pivot in np.unique(owner).tolist():
         own = tokens[starts[pivot] : starts[pivot + 1]]
-        prefix = own[: (100 - percent) * len(own) // 100 + 1]
+        prefix = own[: budget[pivot] - private[pivot] + 1]
         near = np.unique(np.concatenate([members[at[t] : at[t + 1]] for t in prefix]))
-        fits = (component[near] != component[pivot]) & (near > pivot) & (100 * np.minimum(sizes[near], len(own)) >= percent * np.maximum(sizes[near], len(own)))
+        size = sizes[pivot]
+        fits = (component[near] != component[pivot]) & (near > pivot) & (100 * np.minimum(sizes[near], size) >= percent * np.maximum(sizes[near], size))
         near = near[fits]
         if not len(near):
             continue
         marked[own] = True
-        ends = np.cumsum(sizes[near])
-        places = np.arange(ends[-1]) + np.repeat(starts[near] - ends + sizes[near], sizes[near])
-        common = np.add.reduceat(marked[tokens[places]].astype(np.int64), ends - sizes[near])
+        ends = np.cumsum(lengths[near])
+        places = np.arange(ends[-1]) + np.repeat(starts[near] - ends + lengths[near], lengths[near])
+        common = np.add.reduceat(marked[tokens[places]].astype(np.int64), ends - lengths[near])
         marked[own] = False
-        linked = near[100 * common >= percent * (sizes[near] + len(own) - common)]
+        linked = near[100 * common >= percent * (sizes[near] + size - common)]
         if len(linked):
             joined = np.unique(np.append(component[linked], component[pivot]))
             component[np.isin(component, joined)] = joined[0]
@@ -123,6 +152,12 @@ def _hashed(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(regions, "id long, n_shingles long, node long, keys array<long>")
 
 
+def _steps(regions: DataFrame) -> DataFrame:
+    """Each set of a region with the one before it by size: two sets are near only if every step between them is small."""
+    by_size = Window.partitionBy("key").orderBy("n_shingles", "node")
+    return regions.select("*", F.lag("node").over(by_size).alias("last"), F.lag("n_shingles").over(by_size).alias("size"))
+
+
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id column, ``n_shingles`` and ``component_id`` for every row.
 
@@ -135,10 +170,9 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = written_once(_hashed(texts, words, percent), "shingle-regions")
-    same = Window.partitionBy("key")
-    regions = rows.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "node")
-    stars = regions.select("node", F.min("node").over(same).alias("first")).where("node <> first").distinct()
-    cells = connected_components(stars.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    regions = rows.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "node", "n_shingles")
+    near = _steps(regions).where(f"node <> last AND 100 * size >= {percent} * n_shingles")
+    cells = connected_components(near.select(F.col("node").alias("a"), F.col("last").alias("b")))
     firsts = rows.groupBy("node").agg(F.min("id").alias("id"))
     members = written_once(cells.join(firsts, "node").select("id", F.col("component").alias("cell"), F.col("node").alias("member")), "cells")
 
@@ -147,13 +181,14 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
             packed = pa.array([shingle_set(text.as_py(), words).tobytes() for text in batch.column(2)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["cell", "member", "shingles"])
 
-    def join(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.drop_duplicates("member").sort_values("member", ignore_index=True)
-        found = join_cell([np.frombuffer(x, np.uint64) for x in cell["shingles"]], percent)
-        return pd.DataFrame({"node": cell["member"], "root": cell["member"].to_numpy()[found]})
+    def join(cell: pa.Table) -> pa.Table:
+        members, first = np.unique(cell["member"].to_numpy(), return_index=True)
+        packed = cell["shingles"]
+        found = join_cell([np.frombuffer(packed[i].as_buffer(), np.uint64) for i in first.tolist()], percent)
+        return pa.table({"node": members, "root": members[found]})
 
     in_cells = texts.join(members, "id").select("cell", "member", "text").mapInArrow(sets, "cell long, member long, shingles binary")
-    roots = written_once(in_cells.groupBy("cell").applyInPandas(join, "node long, root long"), "near-sets")
+    roots = written_once(in_cells.groupBy("cell").applyInArrow(join, "node long, root long"), "near-sets")
     roots = firsts.where("node IS NOT NULL").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     of_node = roots.join(lowest, "root").select("node", "component_id")
