@@ -98,9 +98,15 @@ def course_level(code: Column | str) -> Column:
     return F.coalesce(F.when(digit != "", digit.cast("int")), F.lit(1))
 
 
+def as_decimal(c: Column | str) -> Column:
+    """The stripped text as a number; a cast alone would take the letter of ``3d`` or ``3.5F`` for a type mark."""
+    text = strip(c)
+    return F.when(~text.rlike("[dDfF]$"), text.try_cast("double"))
+
+
 def decimal_units(c: Column | str) -> Column:
     """|text read as a decimal|, truncated; 0 when unusable."""
-    d = strip(c).try_cast("double")
+    d = as_decimal(c)
     return F.coalesce(F.abs(d).try_cast("int"), F.lit(0))
 
 
@@ -159,7 +165,7 @@ def waec_points(c: Column | str) -> Column:
 
 def bounded_score(c: Column | str, lo: float, hi: float) -> Column:
     """Text read as a decimal; NULL if unreadable, NaN or outside [lo, hi]."""
-    d = strip(c).try_cast("double")
+    d = as_decimal(c)
     return F.when(~F.isnan(d) & d.between(lo, hi), d)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registrar.sources.scratch import written_once
+
 
 def first_per_key(df: DataFrame, keys: list[str], order: str, last: bool = False) -> DataFrame:
     """The row with the lowest (or highest) ``order`` value for each key.
@@ -30,7 +32,9 @@ def assign_ids(df: DataFrame, order: list[str], base: Column, id_col: str = "_id
     A global ``row_number`` would sort everything in one task. Instead rows are
     range-partitioned on the order, each partition is sorted, and its rows get
     their rank inside the partition; a per-partition count table (one row per
-    partition, a size known up front) gives each partition's offset.
+    partition, a size known up front) gives each partition's offset. Spark picks
+    the ranges from a sample, so the split rows are written once: both the
+    counts and the result must see the same split.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,6 +42,7 @@ def assign_ids(df: DataFrame, order: list[str], base: Column, id_col: str = "_id
     ranged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
     )
+    ranged = written_once(ranged, "ids")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -62,7 +67,7 @@ def max_before(df: DataFrame, order: str, value: str, out: str = "_max_before",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     points = df.groupBy(order).agg(F.max(value).alias("_v"))
-    ranged = points.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    ranged = written_once(points.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()), "ranges")
     part_max = ranged.groupBy("_part").agg(F.max("_v").alias("_pmax"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = part_max.select("_part", F.max("_pmax").over(earlier).alias("_carry"))
@@ -87,7 +92,7 @@ def last_before(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id())
+    ranged = written_once(df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id()), "slices")
     within = Window.partitionBy("_slice", key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select("*", *[F.last(c, ignorenulls=True).over(within).alias(f"_in_{c}") for c in cols])
     slices = ranged.groupBy("_slice", key).agg(

@@ -99,3 +99,9 @@ def test_status_and_semester(spark):
     df = spark.createDataFrame([("required ", "First Semester"), ("core", " first "), (None, None)], "s string, m string")
     out = df.select(codes.status_code("s").alias("s"), codes.semester_code("m").alias("m")).collect()
     assert [(r["s"], r["m"]) for r in out] == [("R", 2), ("C", 1), ("C", 1)]
+
+
+def test_numbers_with_a_trailing_letter_are_unreadable(spark):
+    rows = spark.createDataFrame([("3d",), ("3.5F",), (" 3.5 ",), ("1e1",)], "v string")
+    found = rows.select(codes.decimal_units("v"), codes.bounded_score("v", 0, 20)).collect()
+    assert [tuple(row) for row in found] == [(0, None), (0, None), (3, 3.5), (10, 10.0)]

@@ -63,3 +63,19 @@ def test_drop_copies_keeps_each_line_once(spark):
     got = sorted(map(tuple, drop_copies(df).collect()), key=str)
     assert got == sorted(set(rows), key=str)
     assert sorted(map(tuple, one_row_per(df, "row_seq").collect()), key=str) == got
+
+
+def test_ids_stay_unique_beyond_the_range_sample(spark):
+    """Ranges come from a sample, which differs from run to run once a partition outgrows it."""
+    rows = spark.range(0, 400_000, 1, 12).select(F.xxhash64("id").alias("order"), F.repeat(F.lit("x"), 20).alias("other"))
+    ids = assign_ids(rows, ["order"], F.lit(5), partitions=16)
+    found = ids.agg(F.countDistinct("_id"), F.min("_id"), F.max("_id"), F.count("other")).first()
+    assert tuple(found) == (400_000, 6, 400_005, 400_000)
+
+
+def test_last_before_equals_a_window_beyond_the_range_sample(spark):
+    rows = spark.range(0, 300_000, 1, 12).select((F.xxhash64("id") % 50).alias("k"), "id", F.when(F.col("id") % 3 == 0, F.col("id")).alias("v"))
+    window = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("want", F.last("v", ignorenulls=True).over(window)).select("id", "want")
+    found = last_before(rows, "k", "id", ["v"], partitions=16)
+    assert found.join(expected, "id").where("NOT (_before_v <=> want)").count() == 0
