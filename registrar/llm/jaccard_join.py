@@ -11,7 +11,8 @@ no pair within the distance is missed.
 Regions that share documents form a cell, and every cell is joined on its
 own: one document after another becomes the pivot, distances to it say which
 documents can still be near each other, and the join goes on with those until
-all that remains is linked already.
+all that remains is linked already. A cell is joined in one task; texts with
+many passages in common can make a large one.
 """
 
 from __future__ import annotations
