@@ -1,18 +1,19 @@
 """Near-duplicate texts by an exact join in the metric space of the Jaccard distance.
 
-Pivots are small sets of shingles. The space of all shingles is cut into
-parts by hash; a document belongs to the region of the pivot that equals its
-own shingles in a part. By the triangle inequality a document within distance
-e of another with n shingles differs from it in at most D = e n / (1 - e)
-shingles, so of any D + 1 parts at least one is the same in both. Each
-document is therefore copied into the regions of its first D + 1 pivots, and
-no pair within the distance is missed.
-
-Regions that share documents form a cell, and every cell is joined on its
-own: one document after another becomes the pivot, distances to it say which
-documents can still be near each other, and the join goes on with those until
-all that remains is linked already. A cell is joined in one task; texts with
-many passages in common can make a large one.
+The distance says how many shingles two near sets can have apart: a set of n
+shingles lacks at most ``budget`` of those of a set near it. Three steps use
+that bound, and none of them loses a link:
+
+1. A set with more shingles of its own than its budget is near no other. Most
+   texts of a corpus end here, whatever common passages they hold. Long sets
+   are compared by parts of a few shingles each, which takes fewer rows.
+2. The others go to the regions of their rarest shared shingles, as many as
+   the budget asks for, so that two near sets meet in one of them at least.
+   Regions with sets in common form a cell.
+3. A small cell is joined in one task. A large one is split: members become
+   pivots, all slices of the cell measure their distances to them, and it goes
+   on with pivots from outside the largest group found until none are left.
+   Copies of one text join that group at once, so few rounds are needed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ from registrar.sources.scratch import written_once
 
 #: Smaller sets have every shingle as a part of its own.
 CUT_FROM = 150
+#: Shingles that one task holds at a time; cells with more are split.
+CELL_SHINGLES = 4_000_000
+#: Pivots of a large cell in each round.
+PIVOTS = 64
 
 
 @functools.cache
@@ -40,7 +45,7 @@ def _filling(percent: int) -> float:
     most = 0.0
     while 1 - math.exp(-most - 0.05) > 1.25 * (most + 0.05) * (100 - percent) / percent:
         most += 0.05
-    return most if most > 1 else 0.0
+    return min(most, 3.0) if most > 1 else 0.0  # larger parts would hide a set's own shingles
 
 
 def _class(size: int, percent: int) -> tuple[int, int]:
@@ -54,27 +59,26 @@ def _class(size: int, percent: int) -> tuple[int, int]:
     return least, math.ceil(least * 1.5 / filling)
 
 
-def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the regions that a set of sorted shingle hashes belongs to.
+def set_parts(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """How many parts of a set may be missing from one near it, and the hashes of all its parts.
 
-    Two sets whose intersection is at least ``percent`` of their union share a
-    key. Their sizes may fall into neighbouring classes, so a set is also cut
-    like the smallest one that can be near it. Parts hold few enough shingles
-    that more than D are never empty (short of a chance below 1e-9).
+    Sets whose sizes fall into neighbouring classes are cut differently, so a
+    set is also cut like the smallest one that can be near it. Parts hold few
+    enough shingles that more of them than may differ are not empty (short of a
+    chance below 1e-9).
     """
-    size, keys = len(shingles), []
-    differ = (100 - percent) * size // percent
-    for least, parts in {_class(size, percent), _class(-(-percent * size // 100), percent)}:
+    size, cuts = len(shingles), []
+    for least, parts in sorted({_class(size, percent), _class(-(-percent * size // 100), percent)}, reverse=True):
         if not parts:
-            keys.append(shingles[: (100 - percent) * size // 100 + 1])
+            cuts.append(((100 - percent) * size // 100, shingles >> np.uint64(16)))
             continue
         part = mixed(shingles) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         part = part[order]
-        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))[: differ + 2]
-        sums = np.add.reduceat(mixed(shingles[order] + np.uint64(least)), starts)[: differ + 1]
-        keys.append(mixed(sums + part[starts][: differ + 1]))
-    return np.concatenate(keys)
+        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        sums = np.add.reduceat(mixed(shingles[order] + np.uint64(least)), starts)
+        cuts.append(((100 - percent) * size // percent, mixed(sums + part[starts]) >> np.uint64(16)))
+    return cuts
 
 
 def join_cell(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -134,32 +138,93 @@ def join_cell(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return component
 
 
+def _set_id(shingles: np.ndarray) -> int:
+    """An even number that equal sets share; the odd one after it stands for the set's second cut."""
+    return int(mixed(np.add.reduce(mixed(shingles), keepdims=True)).view(np.int64)[0]) & -2
+
+
 def _hashed(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``id, n_shingles, node, keys``: equal sets have the same node, NULL without words; keys stand once a task for each node."""
+    """``id, n_shingles, node, cuts``: equal sets have the same node, NULL without words; cuts stand once a task for each node."""
 
-    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, cuts = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), words)
-                node = int(mixed(np.add.reduce(mixed(shingles), keepdims=True)).view(np.int64)[0]) if len(shingles) else None
+                node = _set_id(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
                 nodes.append(node)
-                keys.append(None if node is None or node in seen else region_keys(shingles, percent).view(np.int64))
+                new = node is not None and node not in seen
+                cuts.append([{"cut": node + i, "budget": budget, "parts": parts.view(np.int64)} for i, (budget, parts) in enumerate(set_parts(shingles, percent))] if new else None)
                 seen.add(node)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "keys"])
+            kind = pa.list_(pa.struct([("cut", pa.int64()), ("budget", pa.int64()), ("parts", pa.list_(pa.int64()))]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(cuts, kind)], ["id", "n_shingles", "node", "cuts"])
+
+    return texts.mapInArrow(cut, "id long, n_shingles long, node long, cuts array<struct<cut: long, budget: long, parts: array<long>>>")
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """``node, component`` for the sets that may have a near one; sets of different components are not near."""
+    cuts = rows.where("cuts IS NOT NULL").select(F.inline("cuts"))
+    users = cuts.select("cut", F.explode("parts").alias("part")).groupBy("part").agg(F.min("cut").alias("cut"), F.max("cut").alias("last"))
+    own = users.where("cut = last").groupBy("cut").agg(F.count("*").alias("own"))
+    open_cuts = cuts.select("cut", "budget").join(own, "cut", "left").where("own IS NULL OR own <= budget")
+    open_cuts = written_once(open_cuts.select("cut").distinct(), "open-sets")
+    parts = cuts.join(open_cuts, "cut", "left_semi").dropDuplicates(["cut"])
+    parts = written_once(parts.select("cut", "budget", F.size("parts").alias("size"), F.explode("parts").alias("part")), "open-parts")
+    shared = parts.groupBy("part").agg(F.count("*").alias("uses")).where("uses > 1")
+    of_set = Window.partitionBy("cut")
+    ranked = parts.join(shared, "part").withColumn("shared", F.count("*").over(of_set)).withColumn("nth", F.row_number().over(of_set.orderBy("uses", "part")))
+    regions = written_once(ranked.where("nth <= budget - (size - shared) + 1").select("part", F.expr("cut & -2").alias("node")), "regions")
+    first = regions.groupBy("part").agg(F.min("node").alias("first"))
+    return connected_components(regions.join(first, "part").select(F.col("node").alias("a"), F.col("first").alias("b")))
+
 
-    return texts.mapInArrow(regions, "id long, n_shingles long, node long, keys array<long>")
+def _compare(percent: int, slice_: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Links of a slice's sets to the pivots: each set with its first near pivot, and that one with the others."""
+    links = set()
+    if slice_.num_rows and pivots.num_rows:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in slice_["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        known, place = np.unique(np.concatenate(sets), return_inverse=True)
+        starts, members = np.cumsum(sizes) - sizes, slice_["member"].to_pylist()
+        near: list[list[int]] = [[] for _ in sets]
+        for pivot, packed in sorted(zip(pivots["member"].to_pylist(), pivots["shingles"], strict=True), key=lambda x: x[0]):
+            own = np.frombuffer(packed.as_buffer(), np.uint64)
+            common = np.add.reduceat(np.isin(known, own)[place].astype(np.int64), starts)
+            for i in np.flatnonzero(100 * common >= percent * (sizes + len(own) - common)).tolist():
+                near[i].append(pivot)
+        links = {(x, found[0]) for member, found in zip(members, near, strict=True) if found for x in (member, *found[1:])}
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _steps(regions: DataFrame) -> DataFrame:
-    """Each set of a region with the one before it by size: two sets are near only if every step between them is small."""
-    by_size = Window.partitionBy("key").orderBy("n_shingles", "node")
-    return regions.select("*", F.lag("node").over(by_size).alias("last"), F.lag("n_shingles").over(by_size).alias("size"))
+def _join_large_cells(sets: DataFrame, slices: DataFrame, percent: int) -> DataFrame:
+    """``node, root`` for cells ``cell, member, shingles`` that no task could hold; ``slices`` has their ``cell`` and ``slices``."""
+    sets = sets.join(slices, "cell").withColumn("slice", F.pmod(F.xxhash64("member"), "slices"))
+    roots, links, used = sets.select("cell", "member", F.col("member").alias("root")), None, None
+    while True:
+        largest = roots.groupBy("cell", "root").count().groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+        rest = roots.join(largest, "cell").where("root <> largest")
+        rest = rest if used is None else rest.join(used, "member", "left_anti")
+        nth = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("member")))
+        chosen = rest.select("cell", "member", nth.alias("nth")).where(F.col("nth") <= PIVOTS).select("member")
+        pivots = written_once(sets.join(chosen, "member").select("cell", "slices", "member", "shingles"), "pivots")
+        if pivots.isEmpty():
+            return roots.select(F.col("member").alias("node"), "root")
+        used = pivots.select("member") if used is None else used.unionByName(pivots.select("member"))
+        sent = pivots.select("cell", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "member", "shingles")
+        found = sets.select("cell", "slice", "member", "shingles").groupBy("cell", "slice").cogroup(sent.groupBy("cell", "slice"))
+        found = written_once(found.applyInArrow(lambda a, b: _compare(percent, a, b), "a long, b long"), "pivot-links")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links).withColumnRenamed("node", "member")
+        roots = written_once(sets.select("cell", "member").join(groups, "member", "left").select("cell", "member", F.coalesce("component", "member").alias("root")), "roots")
 
 
-def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def jaccard_components(
+    documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", cell_shingles: int = CELL_SHINGLES
+) -> DataFrame:
     """The id column, ``n_shingles`` and ``component_id`` for every row.
 
     A text's set holds its distinct shingles of ``words`` lower-case words (a
@@ -167,20 +232,21 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     least ``percent`` of their union; the component is the smallest id that
     links lead to. NULL texts and texts without words have an empty set and
     link with nothing. Equal sets are joined as one, however many rows have
-    them; repeated ids share their rows' fate; other columns are ignored.
+    them; other columns are ignored. ``cell_shingles`` bounds what one task
+    holds and changes no result.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows = written_once(_hashed(texts, words, percent), "shingle-regions")
-    regions = rows.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "node", "n_shingles")
-    near = _steps(regions).where(f"node <> last AND 100 * size >= {percent} * n_shingles")
-    cells = connected_components(near.select(F.col("node").alias("a"), F.col("last").alias("b")))
-    firsts = rows.groupBy("node").agg(F.min("id").alias("id"))
-    members = written_once(cells.join(firsts, "node").select("id", F.col("component").alias("cell"), F.col("node").alias("member")), "cells")
+    rows = written_once(_hashed(texts, words, percent), "shingle-sets")
+    firsts = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+    members = _cells(rows).join(firsts, "node").select("id", F.col("component").alias("cell"), F.col("node").alias("member"), "n_shingles")
+    members = written_once(members, "cells")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pa.array([shingle_set(text.as_py(), words).tobytes() for text in batch.column(2)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["cell", "member", "shingles"])
+            found = [shingle_set(text.as_py(), words) for text in batch.column(2)]
+            same = [len(x) > 0 and _set_id(x) == member for x, member in zip(found, batch.column(1).to_pylist(), strict=True)]  # an id may have several texts
+            packed = pa.array([x.tobytes() for x in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["cell", "member", "shingles"]).filter(pa.array(same, pa.bool_()))
 
     def join(cell: pa.Table) -> pa.Table:
         members, first = np.unique(cell["member"].to_numpy(), return_index=True)
@@ -188,9 +254,15 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
         found = join_cell([np.frombuffer(packed[i].as_buffer(), np.uint64) for i in first.tolist()], percent)
         return pa.table({"node": members, "root": members[found]})
 
-    in_cells = texts.join(members, "id").select("cell", "member", "text").mapInArrow(sets, "cell long, member long, shingles binary")
-    roots = written_once(in_cells.groupBy("cell").applyInArrow(join, "node long, root long"), "near-sets")
-    roots = firsts.where("node IS NOT NULL").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+    of_cells = texts.join(members, texts["id"].eqNullSafe(members["id"])).select("cell", "member", "text").mapInArrow(sets, "cell long, member long, shingles binary")
+    slices = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / cell_shingles).alias("slices")).where("slices > 1")
+    slices = written_once(slices, "large-cells")
+    small = of_cells.join(slices, "cell", "left_anti").groupBy("cell").applyInArrow(join, "node long, root long")
+    roots = written_once(small, "near-sets")
+    if not slices.isEmpty():
+        large = written_once(of_cells.join(slices, "cell", "left_semi").dropDuplicates(["member"]), "large-sets")
+        roots = roots.unionByName(_join_large_cells(large, slices, percent))
+    roots = firsts.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     lowest = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     of_node = roots.join(lowest, "root").select("node", "component_id")
     return rows.join(of_node, "node", "left").select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

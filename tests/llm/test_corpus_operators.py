@@ -46,13 +46,13 @@ def shingles(text: str | None, size: int) -> frozenset:
     return frozenset(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 50)])
-def test_jaccard_components_equal_brute_force(documents, words, percent):
+@pytest.mark.parametrize(("words", "percent", "cell_shingles"), [(4, 85, 10**6), (5, 80, 10**6), (2, 50, 10**6), (5, 80, 100)])
+def test_jaccard_components_equal_brute_force(documents, words, percent, cell_shingles):
     texts = texts_of(documents)
     sets = [shingles(texts[i], words) for i in range(len(texts))]
     pairs = [(a, b) for a in range(len(sets)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = local_components(pairs, len(sets))
-    found = jaccard_join.jaccard_components(documents, words, percent).collect()
+    found = jaccard_join.jaccard_components(documents, words, percent, cell_shingles=cell_shingles).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
