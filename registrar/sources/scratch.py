@@ -9,9 +9,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from registrar.session import work_root
 
+#: Rows of a few numbers each that may be sent to every executor, some 30 MB.
+SMALL_ROWS = 500_000
+
 
 def written_once(df: DataFrame, name: str = "step") -> DataFrame:
     """The same rows, computed once and read from Parquet under ``<spark.checkpoint.dir>/scratch/``."""
@@ -19,3 +23,8 @@ def written_once(df: DataFrame, name: str = "step") -> DataFrame:
     path = f"{work_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_whole_if_small(written: DataFrame) -> DataFrame:
+    """A written table of few number columns, broadcast in joins if it is counted small, else left to a shuffle."""
+    return F.broadcast(written) if written.count() <= SMALL_ROWS else written
