@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm import byte_bpe, curriculum, jaccard_join, language_id, suffix_dedup
-from registrar.sources.scratch import written_once
+from registrar.sources.scratch import sent_whole_if_small, written_once
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -20,9 +20,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once."""
     groups = jaccard_join.jaccard_components(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    docs = docs.select(*COLUMNS).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return docs.distinct()
+    first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    fates = groups.groupBy(F.col("doc_id").alias("of")).agg(F.count("*").alias("times"), first.alias("first"))
+    fates = sent_whole_if_small(written_once(fates.where("times > 1 OR NOT first"), "copies"))
+    docs = docs.select(*COLUMNS).join(fates, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    once = docs.where("times IS NULL").select(*COLUMNS)
+    return once.unionByName(docs.where("times > 1 AND first").select(*COLUMNS).distinct())
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from registrar.llm.components import connected_components
 from registrar.llm.shingles import mixed, shingle_set
-from registrar.sources.scratch import written_once
+from registrar.sources.scratch import sent_whole_if_small, written_once
 
 #: Smaller sets have every shingle as a part of its own.
 CUT_FROM = 150
@@ -171,7 +171,7 @@ def _cells(rows: DataFrame) -> DataFrame:
     own = users.where("cut = last").groupBy("cut").agg(F.count("*").alias("own"))
     open_cuts = cuts.select("cut", "budget").join(own, "cut", "left").where("own IS NULL OR own <= budget")
     open_cuts = written_once(open_cuts.select("cut").distinct(), "open-sets")
-    parts = cuts.join(open_cuts, "cut", "left_semi").dropDuplicates(["cut"])
+    parts = cuts.join(sent_whole_if_small(open_cuts), "cut", "left_semi").dropDuplicates(["cut"])
     parts = written_once(parts.select("cut", "budget", F.size("parts").alias("size"), F.explode("parts").alias("part")), "open-parts")
     shared = parts.groupBy("part").agg(F.count("*").alias("uses")).where("uses > 1")
     of_set = Window.partitionBy("cut")
@@ -254,7 +254,7 @@ def jaccard_components(
         found = join_cell([np.frombuffer(packed[i].as_buffer(), np.uint64) for i in first.tolist()], percent)
         return pa.table({"node": members, "root": members[found]})
 
-    of_cells = texts.join(members, texts["id"].eqNullSafe(members["id"])).select("cell", "member", "text").mapInArrow(sets, "cell long, member long, shingles binary")
+    of_cells = texts.join(sent_whole_if_small(members), texts["id"].eqNullSafe(members["id"])).select("cell", "member", "text").mapInArrow(sets, "cell long, member long, shingles binary")
     slices = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / cell_shingles).alias("slices")).where("slices > 1")
     slices = written_once(slices, "large-cells")
     small = of_cells.join(slices, "cell", "left_anti").groupBy("cell").applyInArrow(join, "node long, root long")
