@@ -86,7 +86,7 @@ def cap_first(c: Column | str) -> Column:
 
 def cap_tokens_from(arr: Column, start: int) -> Column:
     """Tokens from ``start`` (0-based) on, each capitalised, joined by one space."""
-    rest = F.slice(arr, start + 1, 1 << 20)
+    rest = F.slice(arr, F.lit(start + 1), F.greatest(F.size(arr), F.lit(0)))
     return F.coalesce(F.array_join(F.transform(rest, cap_first), " "), F.lit(""))
 
 

@@ -16,7 +16,8 @@ from registrar import schemas
 from registrar.operators import lookup, staging, students
 from registrar.operators import registrations as regs
 from registrar.plans.registration_import import RegistrationRun, StoredTables
-from registrar.sources.tables import read_table
+from registrar.functions.text import strip
+from registrar.sources.tables import read_table, tables_state
 
 CURRENT_SESSION = 16
 
@@ -218,20 +219,59 @@ def table_growth(spark: SparkSession, tables_dir: str, session: int = CURRENT_SE
     return build_run(spark, tables_dir, session, run_ts).table_growth()
 
 
-def _import(spark: SparkSession, tables_dir: str, session: int, run_ts):
+def _import(spark: SparkSession, tables_dir: str, session: int, run_ts, store: str | None = None):
     from registrar.plans.registration_import import run_registration_import
     from registrar.plans.runs import run_id_for
     from registrar.session import work_root
 
     lines = read_table(spark, tables_dir, "registration_rows")
-    tables = StoredTables.load(spark, tables_dir)
-    root = f"{work_root(spark)}/registrar/registration_import/{run_id_for(tables_dir)}"
-    return run_registration_import(spark, lines, tables, root, session, run_ts, source=tables_dir)
+    source = tables_state(spark, tables_dir, "registration_rows", *StoredTables.NAMES)
+    if store is None:
+        tables = StoredTables.load(spark, tables_dir)
+        store = f"{work_root(spark)}/registrar/registration_import/{run_id_for(tables_dir)}"
+    else:
+        tables = StoredTables.from_published(spark, store, tables_dir)
+        source = f"{source}|{sorted((name, str(parts)) for name, parts in tables.parts.items())}"
+    return run_registration_import(spark, lines, tables, store, session, run_ts, source=source)
+
+
+def registration_import(
+    spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None, store: str | None = None
+) -> DataFrame:
+    """Run the whole import for one session, publish its tables, and return its report.
+
+    With ``store``, a shared folder, the import goes on from what earlier
+    imports published there, so that their sessions stay; without it, it starts
+    from the tables given.
+    """
+    return _import(spark, tables_dir, session, run_ts, store).run_summary
+
 
+def apply_add_drop(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
+    """The registrations after an add/drop sheet, written with a log of the lines that had no effect.
 
-def registration_import(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
-    """Run the whole import for one session, publish its tables, and return its report."""
-    return _import(spark, tables_dir, session, run_ts).run_summary
+    Lines are read like those of a registration sheet, but create no student or
+    course. Each sees what the lines before it did.
+    """
+    from registrar.plans.registration_import import latest_time
+    from registrar.sources.scratch import written_once
+
+    t = StoredTables.load(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "add_drop_rows").where(F.col("run_session") == session)
+    action = F.lower(strip("action"))
+    actions = lines.select("row_seq", action.alias("action")).where("action IN ('add', 'drop')").distinct()
+    blank = [F.lit(None).cast("string").alias(c) for c in schemas.REGISTRATION_SHEET if c not in lines.columns]
+    sheet = lines.select("*", F.lit(None).cast("timestamp_ntz").alias("exported_ts"), *blank)
+    sheet = sheet.select(*schemas.REGISTRATION_LANDING, *schemas.REGISTRATION_SHEET)
+    staged = staging.stage_lines(staging.registration_batch(sheet, session), t.faculties, t.departments, t.programmes, t.courses, session)
+    known = students.one_per_matricno(t.students)
+    candidates = regs.registration_candidates(staged, known, t.departments, t.courses, t.registrations, session)
+    candidates = written_once(candidates.join(actions, "row_seq"), "add-drop-lines")
+    ts = _ts(run_ts) if run_ts is not None else latest_time(lines, "landed_ts")
+    adds, drops = regs.last_adds_and_drops(candidates)
+    after, _ = regs.apply_add_drop(t.registrations, regs.register_courses(adds, session, ts), drops)
+    written_once(regs.add_drop_log(actions, candidates), "add-drop-log")
+    return written_once(after.select(*schemas.REGISTRATIONS), "registrations")
 
 
 def registration_import_resume(

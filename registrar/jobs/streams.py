@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from registrar import schemas
 from registrar.plans.runs import RunFolder, run_id_for
 from registrar.session import work_root
-from registrar.sources.tables import read_table
+from registrar.sources.tables import read_table, tables_state
 from registrar.streaming import admissions_stream, landing_stream
 
 INBOX_FILES = 16
 FILES_PER_BATCH = 4
 
 
-def _inbox(spark: SparkSession, tables_dir: str, table: str, job: str) -> tuple[str, str, object]:
+def _inbox(spark: SparkSession, tables_dir: str, table: str, job: str, *stored: str) -> tuple[str, str, object]:
     root = f"{work_root(spark)}/registrar/streams/{job}"
-    folder = RunFolder(spark, root, run_id_for(job, tables_dir))
+    folder = RunFolder(spark, root, run_id_for(job, tables_state(spark, tables_dir, table, *stored)))
     lines = read_table(spark, tables_dir, table)
     folder.keep("inbox", lines.repartitionByRange(INBOX_FILES, "landed_ts"))
     return folder.dir, folder.done["inbox"], lines.schema
@@ -52,7 +52,7 @@ def stream_course_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def admissions_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The student master after every admission line, applied per student in sheet order."""
-    run_dir, inbox, schema = _inbox(spark, tables_dir, "admission_rows", "admissions_stream_upsert")
+    run_dir, inbox, schema = _inbox(spark, tables_dir, "admission_rows", "admissions_stream_upsert", "students", "faculties", "departments", "programmes")
     state = admissions_stream.AdmissionsStreamState(
         spark,
         f"{run_dir}/state",

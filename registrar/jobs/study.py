@@ -71,9 +71,10 @@ def gender_profile_by_institution(spark: SparkSession, tables_dir: str) -> DataF
 
 def _model_path(spark: SparkSession, tables_dir: str) -> str:
     from registrar.plans.runs import run_id_for
+    from registrar.sources.tables import tables_state
     from registrar.session import work_root
 
-    return f"{work_root(spark)}/registrar/models/cgpa/{run_id_for(tables_dir)}"
+    return f"{work_root(spark)}/registrar/models/cgpa/{run_id_for(tables_state(spark, tables_dir, 'performance'))}"
 
 
 def predict_cgpa(spark: SparkSession, tables_dir: str) -> DataFrame:

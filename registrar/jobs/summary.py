@@ -71,7 +71,7 @@ def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT
     from registrar.plans.summary_refresh import run_summary_refresh
     from registrar.plans.runs import run_id_for
     from registrar.session import work_root
-    from registrar.sources.tables import table_path
+    from registrar.sources.tables import table_path, tables_state
 
     regs = _registrations(spark, tables_dir)
     if run_ts is None:
@@ -81,7 +81,7 @@ def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT
     stored = read_table(spark, tables_dir, "course_summary")
     parts = [TablePart(table_path(tables_dir, "course_summary"))]
     root = f"{work_root(spark)}/registrar/summary_refresh/{run_id_for(tables_dir)}"
-    out = run_summary_refresh(spark, regs, stored, parts, root, session, str(run_ts), source=tables_dir)
+    out = run_summary_refresh(spark, regs, stored, parts, root, session, str(run_ts), source=tables_state(spark, tables_dir, "registrations", "course_summary"))
     return out.select(*schemas.COURSE_SUMMARY).withColumn("session_id_fk", F.col("session_id_fk").cast("long"))
 
 

@@ -9,7 +9,7 @@ always partition the candidates exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar import schemas
@@ -251,3 +251,27 @@ def apply_add_drop(registrations: DataFrame, adds: DataFrame, drops: DataFrame)
     fresh = fresh.select("key", "_r.*").select(*schemas.REGISTRATIONS)
     unmatched = drops.join(registrations.select("key"), "key", "left_anti")
     return kept.select(*schemas.REGISTRATIONS).unionByName(fresh), unmatched
+
+
+def last_adds_and_drops(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adds after the last drop of their key, and that drop of each key; ``candidates`` have an ``action``."""
+    drops = candidates.where("action = 'drop' AND key IS NOT NULL").groupBy("key").agg(F.max("row_seq").alias("_dropped"))
+    adds = candidates.where("action = 'add'").join(drops, "key", "left").where("_dropped IS NULL OR row_seq > _dropped")
+    return adds.withColumn("_stored", F.col("_stored") & F.col("_dropped").isNull()), drops
+
+
+def add_drop_log(actions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``row_seq, action, reason`` of rejected adds, and of drops of unknown or, at that line, unregistered keys."""
+    effective = candidates.where("key IS NOT NULL AND (action = 'drop' OR reason IS NULL)")
+    before = F.lag("action").over(Window.partitionBy("key").orderBy("row_seq"))
+    registered = F.coalesce(before == "add", F.col("_stored"))
+    idle = effective.withColumn("_registered", registered).where("action = 'drop' AND NOT _registered")
+    rejected = candidates.where("action = 'add' AND reason IS NOT NULL").select("row_seq", "action", "reason")
+    no_student = candidates.where("action = 'drop' AND key IS NULL").select("row_seq", "action", F.lit("student_not_found").alias("reason"))
+    no_course = actions.join(candidates.select("row_seq"), "row_seq", "left_anti")
+    return (
+        idle.select("row_seq", "action", F.lit("not_registered").alias("reason"))
+        .unionByName(rejected)
+        .unionByName(no_student)
+        .unionByName(no_course.select("row_seq", "action", F.lit("student_or_course_unknown").alias("reason")))
+    )

@@ -30,8 +30,8 @@ from registrar.operators.ordering import one_row_per
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
-# Lines per file that leave room for row numbers inside one row_seq value.
-ROW_SEQ_FILE_STRIDE = 1_000_000
+# Distance between the row_seq values of two files' first lines; no file has that many lines.
+ROW_SEQ_FILE_STRIDE = 1 << 40
 
 
 class MissingColumn(ValueError):

@@ -7,9 +7,8 @@ filters on plain columns are pushed into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,18 +19,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-@dataclass
-class Reference:
-    """The reference dimensions used by every lookup."""
-
-    faculties: DataFrame
-    departments: DataFrame
-    programmes: DataFrame
-    courses: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str) -> Reference:
-        return cls(*(read_table(spark, root, n) for n in ("faculties", "departments", "programmes", "courses")))
+def tables_state(spark: SparkSession, root: str, *names: str) -> str:
+    """A digest of the paths, sizes and times of the tables' files: saved results of other contents are not taken up."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, n) for n in names])
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, digest = files.agg(F.count("*"), F.sum(each)).first()
+    return f"{root}|{count}|{digest}"
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
