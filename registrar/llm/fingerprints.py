@@ -1,7 +1,8 @@
 """Document fingerprints by I-Match over randomised lexicon subsets.
 
 Terms that nearly every document has say nothing about a text, so only terms
-within a band of inverse document frequency count. The lexicon is split at
+within a band of inverse document frequency count. Copies of a text count as one
+document there, or the words of a text with many copies would leave. The lexicon is split at
 random into subsets of several widths; each subset's hash covers the sorted,
 distinct terms of the text that fall into it. Texts that share most terms
 share many of these hashes. Narrow subsets tell long texts apart, wide ones
@@ -16,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from registrar.sources.scratch import sent_whole_if_small, written_once
+
 #: Terms are told apart by this many bits of their hash.
 SLOT_BITS = 18
-#: Terms in a larger share of the documents are no part of the lexicon; idf is at least -ln of it.
+#: Terms in a larger share of the distinct texts are no part of the lexicon; idf is at least -ln of it.
 MAX_DOCUMENT_SHARE = 0.03
 #: Subsets of each width, and how many widths there are; each width is a quarter of the one before.
 SUBSETS, WIDTHS = 16, 6
@@ -32,9 +35,13 @@ def _terms(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame, max_share: float = MAX_DOCUMENT_SHARE) -> Column:
-    """The slots within the band over all rows, as a constant array of 2^18 bits in 64-bit integers."""
-    counts = texts.select(F.explode(_terms(F.col("text"))).alias("slot")).groupBy("slot").count()
-    common = counts.where(F.col("count") > max(1.0, max_share * texts.count()))
+    """The slots within the band over all distinct texts, as a constant array of 2^18 bits in 64-bit integers."""
+    distinct = written_once(texts.groupBy(F.xxhash64("text").alias("_of")).agg(F.count("*").alias("_times")), "distinct-texts")
+    copied = sent_whole_if_small(distinct.where("_times > 1"))
+    # Each of n copies counts 1/n, so no text has to be moved to its copies; rounding gives back the whole number.
+    parts = texts.join(copied, F.xxhash64("text") == F.col("_of"), "left").select("text", (1 / F.coalesce("_times", F.lit(1))).alias("part"))
+    counts = parts.select(F.explode(_terms(F.col("text"))).alias("slot"), "part").groupBy("slot").agg(F.round(F.sum("part")).alias("count"))
+    common = counts.where(F.col("count") > max(1.0, max_share * distinct.count()))
     packed = common.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits"))
     found = {row["place"]: row["bits"] for row in packed.collect()}  # at most 4096 rows
     kept = [~found.get(i, 0) for i in range(1 << (SLOT_BITS - 6))]

@@ -126,6 +126,16 @@ def test_fingerprints_follow_edits(documents):
         assert 0 <= rows[i]["near_edited"] <= 1 and 0 <= rows[i]["near_next"] <= 1
 
 
+def test_fingerprints_of_texts_with_many_copies(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(60)) for _ in range(40)]
+    rows = [(i, text) for i, text in enumerate([*texts, *texts[:1] * 30, *texts[1:2] * 30])]
+    found = {r["doc_id"]: r for r in fingerprints.edit_robustness(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len({found[i]["fingerprint"] for i in range(40)}) == 40
+    assert found[70]["near_next"] < 0.5 < found[69]["near_next"] == 1
+    assert all(r["near_edited"] > 0 and set(r["fingerprint"]) != {"0"} for r in found.values())
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(2)
     letters = {"xx": "abcde", "yy": "mnopq"}
