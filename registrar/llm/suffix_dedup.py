@@ -8,6 +8,10 @@ one shard, whatever documents they are from. Only anchors that occur twice
 matter, and equal surroundings of an anchor are sent once. Each shard sorts
 its suffixes by prefix doubling that goes on only within groups that are still
 equal; neighbours in that order whose common prefix is long enough are repeats.
+
+A passage that very many documents share gives its outer anchors as many
+different surroundings, too many for one shard. The strings of such anchors are
+counted by a hash of all their bytes instead, which splits them up further.
 """
 
 from __future__ import annotations
@@ -17,15 +21,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm.shingles import _powers, mixed
-from registrar.sources.scratch import written_once
+from registrar.sources.scratch import sent_whole_if_small, written_once
 
 LENGTH = 200
 GRAM = 64
-#: Bytes of text that one shard sorts, on average.
+#: Bytes of text that one shard sorts, on average. An anchor with over an eighth of that is not sorted, so shards stay near it.
 SHARD_BYTES = 3 << 20
 _PLACE_BITS = np.uint64(0xFFFFF)
 
@@ -61,6 +65,13 @@ def strings_by_anchor(data: np.ndarray, length: int = LENGTH, gram: int = GRAM)
     return (lowest[first] & ~_PLACE_BITS).view(np.int64), around.view(np.int64), first, count
 
 
+def string_hashes(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """A hash of each string of ``length`` bytes, by its start."""
+    up, down = _powers(1 << max(16, int(len(data)).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[: len(data)])))
+    return mixed((sums[length:] - sums[:-length]) * down[: len(data) - length + 1]).view(np.int64)
+
+
 def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes sorted by at least their first ``depth`` bytes, and the first eight bytes at each place as a number."""
     size = len(data)
@@ -117,6 +128,44 @@ def _sorted_shard(length: int, shard: pd.DataFrame) -> pd.DataFrame:
     return out[[any(mask) for mask in masks]]
 
 
+def _counted_runs(texts: DataFrame, frequent: np.ndarray, length: int) -> DataFrame:
+    """``id, node, place, mask`` of the runs of the given anchors in which repeats start, by counting each string's hash."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for row, node in enumerate(batch.column(1).to_pylist()):
+                if node in seen:
+                    continue
+                seen.add(node)
+                data = np.frombuffer(batch.column(2)[row].as_py().encode(), np.uint8)
+                anchor, _, first, count = strings_by_anchor(data, length)
+                chosen = np.flatnonzero(np.isin(anchor, shared.value))
+                if len(chosen):
+                    hashes = string_hashes(data, length)
+                    anchor, first, count = anchor[chosen], first[chosen], count[chosen]
+                    values = np.concatenate([hashes[f : f + n] for f, n in zip(first, count, strict=True)])
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), pa.array(values))
+                    same = [pa.array([batch.column(i)[row].as_py()] * len(chosen), pa.int64()) for i in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(anchor), pa.array(first << 16 | count), lists], ["id", "node", "anchor", "place", "strings"])
+
+    def masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = []
+            for place, starts in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
+                found = np.zeros(place & 0xFFFF, bool)
+                found[starts.values.to_numpy()] = True
+                bits.append(np.packbits(found).tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(bits, pa.binary())], ["id", "node", "place", "mask"])
+
+    found = written_once(texts.where("text IS NOT NULL").mapInArrow(strings, "id long, node long, anchor long, place long, strings array<long>"), "strings")
+    counts = found.select("anchor", F.explode("strings").alias("string")).groupBy("anchor", "string").count()
+    repeats = sent_whole_if_small(written_once(counts.where("count > 1").select("anchor", "string"), "repeats"))
+    starts = found.select("id", "node", "anchor", "place", F.posexplode("strings").alias("start", "string")).join(repeats, ["anchor", "string"])
+    return starts.groupBy("id", "node", "place").agg(F.collect_list("start").alias("starts")).mapInArrow(masks, "id long, node long, place long, mask binary")
+
+
 def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id, node, runs`` for the rows ``id, node, text`` in which strings start that occur elsewhere.
 
@@ -138,11 +187,15 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*same, *map(pa.array, (anchor, around, first << 16 | count))], ["id", "node", "anchor", "around", "place"])
 
     found = texts.where("text IS NOT NULL").mapInArrow(anchors, "id long, node long, anchor long, around long, place long")
-    same = Window.partitionBy("anchor", "around")
-    repeated = found.repartition("anchor").withColumn("uses", F.count("*").over(Window.partitionBy("anchor"))).where("uses > 1")
-    repeated = repeated.withColumn("times", F.count("*").over(same)).withColumn("nth", F.row_number().over(same.orderBy("id", "place")))
-    repeated = written_once(repeated.drop("uses"), "anchors")
-    chosen = repeated.where("nth = 1")
+    uses = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = written_once(found.join(sent_whole_if_small(written_once(uses, "uses")), "anchor"), "anchors")
+    first = F.min(F.struct("id", "node", "place")).alias("first")
+    chosen = written_once(repeated.groupBy("anchor", "around").agg(F.count("*").alias("times"), first).select("anchor", "around", "times", "first.*"), "surroundings")
+    sizes = chosen.groupBy("anchor").agg(F.sum(F.col("place").bitwiseAND(0xFFFF) + length - 1).alias("bytes"))
+    frequent = written_once(sizes.where(F.col("bytes") > SHARD_BYTES // 8).select("anchor"), "frequent")
+    counted = np.array([row["anchor"] for row in frequent.collect()], np.int64)
+    if len(counted):
+        chosen = chosen.join(sent_whole_if_small(frequent), "anchor", "left_anti")
     total = chosen.agg(F.sum(F.col("place").bitwiseAND(0xFFFF) + length)).first()[0] or 0
     shards = int(total // SHARD_BYTES) + 1
     chosen = chosen.groupBy("id", "node").agg(F.collect_list(F.struct("anchor", "around", "place", "times")).alias("cuts"))
@@ -158,7 +211,10 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     pieces = texts.join(chosen, ["id", "node"]).select("text", "cuts").mapInArrow(cut, "anchor long, around long, times long, count long, bytes binary")
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     masks = pieces.groupBy("shard").applyInPandas(lambda shard: _sorted_shard(length, shard), "anchor long, around long, mask binary")
-    return repeated.join(masks, ["anchor", "around"]).groupBy("id", "node").agg(F.collect_list(F.struct("place", "mask")).alias("runs"))
+    runs = repeated.join(masks, ["anchor", "around"]).select("id", "node", "place", "mask")
+    if len(counted):
+        runs = runs.unionByName(_counted_runs(texts, counted, length))
+    return runs.groupBy("id", "node").agg(F.collect_list(F.struct("place", "mask")).alias("runs"))
 
 
 def _covered(size: int, runs: list[dict], length: int) -> np.ndarray:

@@ -56,7 +56,7 @@ def test_jaccard_components_equal_brute_force(documents, words, percent, cell_sh
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
-def test_removed_bytes_equal_brute_force(documents):
+def assert_removed_as_by_brute_force(documents):
     data = {i: (text or "").encode() for i, text in texts_of(documents).items()}
     seen: dict[bytes, int] = {}
     for text in data.values():
@@ -72,6 +72,26 @@ def test_removed_bytes_equal_brute_force(documents):
         assert (rows[i]["n_bytes"], rows[i]["n_removed"]) == (len(text), gone.sum())
 
 
+def test_removed_bytes_equal_brute_force(documents):
+    assert_removed_as_by_brute_force(documents)
+
+
+def test_a_passage_in_many_documents_fits_the_shards(spark, monkeypatch):
+    rng = random.Random(6)
+    around = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(600)]
+    passage = "".join(rng.choices("abcdefgh ", k=260))
+    rows = [(i, f"{a}{passage}{b}") for i, (a, b) in enumerate(zip(around[::2], around[1::2], strict=True))]
+    sort = suffix_dedup._sorted_shard
+
+    def sort_small(length, shard):
+        assert shard["bytes"].map(len).sum() <= 32000
+        return sort(length, shard)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 8000)
+    monkeypatch.setattr(suffix_dedup, "_sorted_shard", sort_small)
+    assert_removed_as_by_brute_force(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_byte_ids_equal_the_library_and_decode_to_the_text(documents):
     content = byte_bpe.multilingual_ranks()
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.parse_ranks(content), special_tokens={})
