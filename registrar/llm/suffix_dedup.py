@@ -169,7 +169,7 @@ def _counted_runs(texts: DataFrame, frequent: np.ndarray, length: int) -> DataFr
 def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id, node, runs`` for the rows ``id, node, text`` in which strings start that occur elsewhere.
 
-    Rows with the same ``node`` have the same text. A run tells its first start
+    Neither ``id`` nor ``node`` is NULL. Rows with the same ``node`` have the same text. A run tells its first start
     and, as bits, which of the starts from there begin a repeat. A text that
     several rows have may be looked at once.
     """
@@ -183,7 +183,7 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 seen.add(node)
                 anchor, around, first, count = strings_by_anchor(np.frombuffer(batch.column(2)[row].as_py().encode(), np.uint8), length)
                 if len(anchor):
-                    same = [pa.array(np.full(len(anchor), batch.column(i)[row].as_py())) for i in (0, 1)]
+                    same = [pa.array(np.full(len(anchor), batch.column(i)[row].as_py(), np.int64)) for i in (0, 1)]
                     yield pa.RecordBatch.from_arrays([*same, *map(pa.array, (anchor, around, first << 16 | count))], ["id", "node", "anchor", "around", "place"])
 
     found = texts.where("text IS NOT NULL").mapInArrow(anchors, "id long, node long, anchor long, around long, place long")
@@ -201,14 +201,18 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     chosen = chosen.groupBy("id", "node").agg(F.collect_list(F.struct("anchor", "around", "place", "times")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            for text, cuts in zip(batch.column(0), batch.column(1), strict=True):
+            for text, cuts, node in zip(*batch.columns, strict=True):
+                if node.as_py() in seen:  # rows without id may have the same key
+                    continue
+                seen.add(node.as_py())
                 data, cuts = text.as_py().encode(), cuts.values.flatten()
                 places = cuts[2].to_numpy()
                 pieces = [data[p >> 16 : (p >> 16) + (p & 0xFFFF) + length - 1] for p in places.tolist()]
                 yield pa.RecordBatch.from_arrays([cuts[0], cuts[1], cuts[3], pa.array(places & 0xFFFF), pa.array(pieces, pa.binary())], ["anchor", "around", "times", "count", "bytes"])
 
-    pieces = texts.join(chosen, ["id", "node"]).select("text", "cuts").mapInArrow(cut, "anchor long, around long, times long, count long, bytes binary")
+    pieces = texts.join(chosen, ["id", "node"]).select("text", "cuts", "node").mapInArrow(cut, "anchor long, around long, times long, count long, bytes binary")
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     masks = pieces.groupBy("shard").applyInPandas(lambda shard: _sorted_shard(length, shard), "anchor long, around long, mask binary")
     runs = repeated.join(masks, ["anchor", "around"]).select("id", "node", "place", "mask")
@@ -237,13 +241,13 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, columns: tuple[st
     removed runs. NULL and empty texts have no bytes. Of several rows with the
     same text of ``length`` bytes or more, nothing is left.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("node"), "text")
+    node = F.xxhash64("text")
+    key = [F.coalesce(F.col("doc_id").cast("long"), node).alias("id"), node.alias("node")]  # never NULL, so that joins keep every row
+    texts = documents.select(*key, "text")
     runs = repeated_runs(texts, length)
     copied = texts.groupBy("node").count().where("count > 1").select("node", F.lit(True).alias("copied"))
-    where = texts.select("id", "node").distinct().join(copied, "node", "left").join(runs, ["id", "node"], "left")
-    where = where.where("copied OR runs IS NOT NULL").select(F.coalesce("id", F.lit(0)).alias("of"), F.col("id").isNull().alias("none"), F.col("node").alias("text_of"), "copied", "runs")
-    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("node"), F.col("text").alias("_text"), F.struct(*columns).alias("row"))
-    rows = rows.join(where, (F.coalesce("id", F.lit(0)) == F.col("of")) & (F.col("id").isNull() == F.col("none")) & (F.col("node") == F.col("text_of")), "left")
+    where = texts.select("id", "node").distinct().join(copied, "node", "left").join(runs, ["id", "node"], "left").where("copied OR runs IS NOT NULL")
+    rows = documents.select(*key, F.col("text").alias("_text"), F.struct(*columns).alias("row")).join(where, ["id", "node"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

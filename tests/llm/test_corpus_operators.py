@@ -76,6 +76,16 @@ def test_removed_bytes_equal_brute_force(documents):
     assert_removed_as_by_brute_force(documents)
 
 
+def test_repeats_in_rows_without_id_are_removed(spark):
+    rng = random.Random(8)
+    passage, *around = ["".join(rng.choices("abcdefgh ", k=450)) for _ in range(7)]
+    rows = [(i, f"{a}{n}{passage}{n}{a[::-1]}") for n, (i, a) in enumerate(zip([None, 1, None, 2, 3, None], around, strict=True))]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")).collect()
+    copies = [r for r in found if not r["kept"]]
+    assert [r["doc_id"] for r in copies] == [None, None]
+    assert sorted(bytes(r["kept"]).decode() for r in found if r["kept"]) == sorted(f"{a}{n}{n}{a[::-1]}" for n, a in enumerate(around) if n)
+
+
 def test_a_passage_in_many_documents_fits_the_shards(spark, monkeypatch):
     rng = random.Random(6)
     around = ["".join(rng.choices("abcdefgh ", k=300)) for _ in range(600)]
