@@ -90,7 +90,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids
     language.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows // 8).collect()}
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()  # as the sample has each text once
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows // 8).collect()}
     if not sizes:
         return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH))
     each = sample_rows / len(sizes)

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -181,6 +182,16 @@ def test_languages_and_quality_are_learned(spark):
         assert (scored.forward(quality.passage_features(text), np.zeros(1, int))["score"][0] >= 0.5) == label
 
 
+def test_a_language_with_many_copies_of_a_text_is_learned(spark):
+    rng = random.Random(5)
+    texts = {lang: [" ".join("".join(rng.choices(letters, k=5)) for _ in range(20)) for _ in range(40)] for lang, letters in (("xx", "abcde"), ("yy", "mnopq"))}
+    rows = [(text, lang) for lang, group in texts.items() for text in group]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(200_000).select(F.lit("mmmmm").alias("text"), F.lit("yy").alias("lang"))
+    model = language_id.fit_languages(frame.unionByName(copies))
+    assert all(model.predict(text)[0] == lang for text, lang in rows)
+
+
 def test_main_text_leaves_out_other_page_parts():
     story = [f"Sentence {i} of the story, with some words, goes on for a while and then it ends." for i in range(5)]
     page = "<html><nav><ul><li><a href=x>Home</a></ul></nav><div class=ad>Buy now.</div><article><h1>Title &amp; more</h1>{}</article><footer>(c) me</footer></html>"
