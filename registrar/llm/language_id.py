@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 WIDTH = 4096
 #: Labelled documents that centroids are learned from, shared evenly by the languages.
 SAMPLE_ROWS = 2000
+#: Texts sampled of each language at least, if it has them; with many languages the sample grows.
+LANGUAGE_ROWS = 30
 CENTROIDS = 4
 #: A text whose distance (1 - cosine) from every centroid is larger is of no learned language.
 MAX_DISTANCE = 0.95
@@ -85,17 +87,18 @@ def _clustered(rows: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> CentroidModel:
     """Learn from ``text`` and ``lang``; rows where either is NULL are ignored.
 
-    At most about ``sample_rows`` documents are used, chosen by a hash of the
-    text, as many of each language. Without any labelled row the model knows no
+    About ``sample_rows`` documents are used, chosen by a hash of the text, as
+    many of each language; more if there are so many languages that each would
+    have fewer than ``LANGUAGE_ROWS``. Without any labelled row the model knows no
     language.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     distinct = labelled.select("lang", F.xxhash64("text")).distinct()  # as the sample has each text once
-    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows // 8).collect()}
+    sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     if not sizes:
         return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH))
-    each = sample_rows / len(sizes)
-    shares = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(min(1.0, each / n)))])
+    each = max(LANGUAGE_ROWS, sample_rows / len(sizes))
+    shares = labelled.sparkSession.createDataFrame([(lang, min(1.0, each / n)) for lang, n in sizes.items()], "lang string, share double")
     chance = F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 11) / float(1 << 53)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +106,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids
             counts = [gram_counts(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([None if c is None else np.log1p(c).astype("<f4").tobytes() for c in counts], pa.binary())], ["lang", "vector"])
 
-    rows = labelled.where(chance < shares[F.col("lang")]).select("lang", "text").distinct().mapInArrow(vectors, "lang string, vector binary").where("vector IS NOT NULL").collect()
+    rows = labelled.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", "text").distinct().mapInArrow(vectors, "lang string, vector binary").where("vector IS NOT NULL").collect()
     rows.sort(key=lambda row: (row["lang"], row["vector"]))
     if not rows:
         return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH))

@@ -192,6 +192,13 @@ def test_a_language_with_many_copies_of_a_text_is_learned(spark):
     assert all(model.predict(text)[0] == lang for text, lang in rows)
 
 
+def test_all_of_many_languages_are_learned(spark):
+    rng = random.Random(7)
+    rows = [("".join(rng.choices("abcdefghijklmnopq ", k=80)), f"l{i % 12}") for i in range(60)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_rows=40)
+    assert set(model.languages) == {f"l{i}" for i in range(12)}
+
+
 def test_main_text_leaves_out_other_page_parts():
     story = [f"Sentence {i} of the story, with some words, goes on for a while and then it ends." for i in range(5)]
     page = "<html><nav><ul><li><a href=x>Home</a></ul></nav><div class=ad>Buy now.</div><article><h1>Title &amp; more</h1>{}</article><footer>(c) me</footer></html>"
