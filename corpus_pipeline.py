@@ -12,7 +12,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents near one of the languages that the corpus is labelled with; texts without letters go."""
+    """Documents near one of the languages that the corpus is labelled with; others, and texts without letters, go."""
     model = language_id.fit_languages(docs)
     return language_id.identify_languages(docs, model, COLUMNS).where("NOT rejected").select(*COLUMNS)
 

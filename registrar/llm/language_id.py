@@ -4,8 +4,9 @@ A text becomes a vector of its letter 1-, 2- and 3-grams, hashed to a fixed
 width, weighted by TF-IDF and scaled to length 1. Each language is described
 by several centroids, found by clustering its training vectors, since one
 language is written in several manners. A text gets the language of the
-centroid with the highest cosine; one that is far from all of them is marked
-as rejected.
+centroid with the highest cosine. It is marked as rejected if that cosine is
+lower than texts of the language have at this length, as measured on labelled
+texts that the centroids compared were not learned from.
 """
 
 from __future__ import annotations
@@ -26,8 +27,14 @@ SAMPLE_ROWS = 2000
 #: Texts sampled of each language at least, if it has them; with many languages the sample grows.
 LANGUAGE_ROWS = 30
 CENTROIDS = 4
-#: A text whose distance (1 - cosine) from every centroid is larger is of no learned language.
+#: A text whose distance (1 - cosine) from every centroid is larger is of no learned language, whatever its length.
 MAX_DISTANCE = 0.95
+#: Numbers of letters at which each language's own cosines are measured; between them, limits are interpolated.
+LENGTHS = 2 ** np.arange(2, 11)
+#: A text is rejected this many standard deviations below the mean of its language's own cosines.
+DEVIATIONS = 4
+#: Measured texts that a language needs for limits of its own; others get the lowest limits of any language.
+MEASURED_TEXTS = 8
 UNKNOWN = "und"
 
 
@@ -62,6 +69,7 @@ class CentroidModel:
     languages: tuple[str, ...]
     centroids: np.ndarray  # languages x centroids each, WIDTH
     idf: np.ndarray
+    limits: np.ndarray  # lowest cosine of each language's own texts, languages x LENGTHS
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine with its nearest centroid (0 to 1), and whether the text is rejected."""
@@ -71,7 +79,8 @@ class CentroidModel:
         near = self.centroids @ _unit(np.log1p(counts) * self.idf)
         best = int(near.argmax())
         score = float(min(1.0, max(0.0, near[best])))
-        return self.languages[best], score, 1 - score > MAX_DISTANCE
+        limit = np.interp(np.log2(counts.sum() / 3), np.log2(LENGTHS), self.limits[best])  # each letter is in three grams
+        return self.languages[best], score, bool(score < max(limit, 1 - MAX_DISTANCE))
 
 
 def _clustered(rows: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
@@ -84,6 +93,29 @@ def _clustered(rows: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
     return centers
 
 
+def _own_limits(units: np.ndarray, starts: list[str], idf: np.ndarray, centroids: int) -> np.ndarray | None:
+    """The lowest cosines to expect of a language's texts at each of LENGTHS; None if there are too few texts to tell.
+
+    Every third text is held against centroids of the others, whole and cut
+    down to each length.
+    """
+    held = np.arange(len(units)) % 3 == 0
+    if held.sum() < MEASURED_TEXTS:
+        return None
+    centers = _clustered(units[~held], centroids)
+    found = [[] for _ in LENGTHS]
+    for i in np.flatnonzero(held):
+        for at, size in enumerate(LENGTHS):
+            counts = gram_counts(starts[i][:size])
+            if counts is not None and len(starts[i]) >= size and 2 * counts.sum() >= 3 * size:  # at least half of it letters
+                found[at].append(float((centers @ _unit(np.log1p(counts) * idf)).max()))
+        if len(starts[i]) >= LENGTHS[-1]:
+            found[-1].append(float((centers @ units[i]).max()))
+    limits = [np.mean(x) - DEVIATIONS * np.std(x) if len(x) >= MEASURED_TEXTS else None for x in found]
+    known = [i for i, limit in enumerate(limits) if limit is not None]
+    return np.interp(np.arange(len(LENGTHS)), known, [limits[i] for i in known]) if known else None
+
+
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> CentroidModel:
     """Learn from ``text`` and ``lang``; rows where either is NULL are ignored.
 
@@ -96,28 +128,35 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids
     distinct = labelled.select("lang", F.xxhash64("text")).distinct()  # as the sample has each text once
     sizes = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     if not sizes:
-        return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH))
+        return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH), np.zeros((0, len(LENGTHS))))
     each = max(LANGUAGE_ROWS, sample_rows / len(sizes))
     shares = labelled.sparkSession.createDataFrame([(lang, min(1.0, each / n)) for lang, n in sizes.items()], "lang string, share double")
     chance = F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 11) / float(1 << 53)
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [gram_counts(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([None if c is None else np.log1p(c).astype("<f4").tobytes() for c in counts], pa.binary())], ["lang", "vector"])
+            vectors = pa.array([None if c is None else np.log1p(c).astype("<f4").tobytes() for c in counts], pa.binary())
+            starts = pa.array([text.as_py()[: LENGTHS[-1]] for text in batch.column(1)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), vectors, starts], ["lang", "vector", "start"])
 
-    rows = labelled.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", "text").distinct().mapInArrow(vectors, "lang string, vector binary").where("vector IS NOT NULL").collect()
-    rows.sort(key=lambda row: (row["lang"], row["vector"]))
+    rows = labelled.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", "text").distinct().mapInArrow(sampled, "lang string, vector binary, start string").where("vector IS NOT NULL").collect()
+    rows.sort(key=lambda row: (row["lang"], row["vector"], row["start"]))
     if not rows:
-        return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH))
+        return CentroidModel((), np.zeros((0, WIDTH)), np.ones(WIDTH), np.zeros((0, len(LENGTHS))))
     langs = np.array([row["lang"] for row in rows])
     weights = np.stack([np.frombuffer(row["vector"], "<f4") for row in rows])
+    starts = np.array([row["start"] for row in rows], object)
     del rows
     idf = (np.log((1 + len(langs)) / (1 + np.count_nonzero(weights, axis=0))) + 1).astype(np.float32)
     weights *= idf
     units = _unit(weights)
     groups = {lang: _clustered(units[langs == lang], centroids) for lang in sorted(set(langs.tolist()))}
-    return CentroidModel(tuple(lang for lang, group in groups.items() for _ in group), np.concatenate(list(groups.values())), idf)
+    limits = {lang: _own_limits(units[langs == lang], starts[langs == lang], idf, centroids) for lang in groups}
+    measured = [x for x in limits.values() if x is not None]
+    lowest = np.min(measured, axis=0) if measured else np.zeros(len(LENGTHS))
+    each = [lowest if limits[lang] is None else limits[lang] for lang, group in groups.items() for _ in group]
+    return CentroidModel(tuple(lang for lang, group in groups.items() for _ in group), np.concatenate(list(groups.values())), idf, np.stack(each))
 
 
 def identify_languages(documents: DataFrame, model: CentroidModel, columns: tuple[str, ...] = ("doc_id",), text_column: str = "text") -> DataFrame:

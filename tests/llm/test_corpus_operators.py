@@ -199,6 +199,18 @@ def test_all_of_many_languages_are_learned(spark):
     assert set(model.languages) == {f"l{i}" for i in range(12)}
 
 
+def test_texts_of_a_language_that_was_not_learned_are_rejected(spark):
+    rng = random.Random(9)
+    words = {lang: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 8))) for _ in range(150)] for lang in ("xx", "yy", "zz")}
+    texts = {lang: [" ".join(rng.choices(group, k=rng.randint(40, 300))) for _ in range(90)] for lang, group in words.items()}
+    rows = [(text, lang) for lang in ("xx", "yy") for text in texts[lang][:60]]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert all(model.predict(text)[2] for text in texts["zz"])
+    for lang in ("xx", "yy"):
+        assert not any(model.predict(text)[2] for text in texts[lang][60:])
+        assert not any(model.predict(" ".join(rng.choices(words[lang], k=k)))[2] for k in (3, 5, 8) for _ in range(30))
+
+
 def test_main_text_leaves_out_other_page_parts():
     story = [f"Sentence {i} of the story, with some words, goes on for a while and then it ends." for i in range(5)]
     page = "<html><nav><ul><li><a href=x>Home</a></ul></nav><div class=ad>Buy now.</div><article><h1>Title &amp; more</h1>{}</article><footer>(c) me</footer></html>"
