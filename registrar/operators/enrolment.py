@@ -72,7 +72,8 @@ def provision_accounts(students: DataFrame, accounts: DataFrame, run_ts: Column,
     """A new account for every student whose matric number has none.
 
     The initial secret is meant to be hashed by the consumer and reset at
-    first login; it is returned here but never written to a log.
+    first login; it is returned here but never written to a log. The two
+    shorter rules leave ``is_new`` NULL.
     """
     lacking = students.join(accounts.select(F.col("username").alias("matricno")), "matricno", "left_anti")
     utme, surname, matric = F.col("utme_no"), F.col("surname"), F.col("matricno")
@@ -94,7 +95,7 @@ def provision_accounts(students: DataFrame, accounts: DataFrame, run_ts: Column,
         source.alias("secret_source"),
         F.lit(1).alias("user_type"),
         F.lit(0).cast("long").alias("sq_id_fk"),
-        F.lit(None).cast("int").alias("is_new"),
+        F.lit(0 if rule == FULL_CHAIN else None).cast("int").alias("is_new"),
         F.lit(0).alias("is_authenticated"),
         run_ts.cast("timestamp_ntz").alias("created_ts"),
     )

@@ -63,11 +63,7 @@ def fill_course_units(staged: DataFrame, courses: DataFrame) -> DataFrame:
         cat, stripped_code_key(s["course_code"]) == cat["_cat_key"], "left"
     )
     sheet_units = codes.whole_units("course_unit")
-    units = (
-        F.when(sheet_units.isNotNull() & (sheet_units != 0), sheet_units)
-        .when(F.col("_cat_key").isNotNull(), F.col("_cat_unit"))
-        .otherwise(F.lit(0))
-    )
+    units = F.coalesce(F.nullif(sheet_units, F.lit(0)), F.col("_cat_unit"), F.lit(0))
     return out.select("row_seq", units.cast("int").alias("course_units"))
 
 

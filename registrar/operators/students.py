@@ -23,6 +23,8 @@ FRESHER_REMARK = "freshers from excel"
 MOVE_REMARK = "dept_change"
 DEFAULT_NATIONALITY = "Nigerian"
 DEFAULT_POINT_SYSTEM = 5
+#: Set to 0 for every new student.
+FLAGS = ("is_new", "is_new_level", "is_afm")
 
 
 def typed_students(df: DataFrame) -> DataFrame:
@@ -67,6 +69,7 @@ def insert_students(staged: DataFrame, students: DataFrame, session: int) -> Dat
         F.col("departments_id").alias("department_id_fk"),
         F.lit(0).alias("programme_id_fk"),
         "mode_id",
+        *[F.lit(0).alias(c) for c in FLAGS],
         F.lit(DEFAULT_POINT_SYSTEM).alias("point_system"),
         F.lit(FRESHER_REMARK).alias("remark"),
     )
@@ -213,5 +216,6 @@ def backfill_students(
         F.col("department_id").alias("department_id_fk"),
         F.lit(programme_id).alias("programme_id_fk"),
         "mode_id",
+        *[F.lit(0).alias(c) for c in (*FLAGS, "point_system")],
     )
     return typed_students(assign_ids(rows, ["row_seq"], max_or_zero(students, "_id")))

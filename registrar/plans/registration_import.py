@@ -22,7 +22,7 @@ restarted run skip finished steps.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,15 +80,17 @@ class StoredTables:
     @classmethod
     def from_published(cls, spark: SparkSession, store: str, reference_dir: str) -> StoredTables:
         """The state a previous import published under ``store``; dimensions from ``reference_dir``."""
-        from registrar.plans.runs import published_tables, read_parts
-
-        published = published_tables(spark, store)
-        tables = cls.load(spark, reference_dir)
-        for name, parts in published.items():
-            if name in cls.NAMES or name == "staging":
-                setattr(tables, name, read_parts(spark, parts))
-                tables.parts[name] = parts
-        return tables
+        from registrar.plans.runs import published_tables
+
+        return cls.load(spark, reference_dir).followed_by(spark, published_tables(spark, store))
+
+    def followed_by(self, spark: SparkSession, published: dict) -> StoredTables:
+        """The state after an import that published these parts; tables it did not publish stay."""
+        from registrar.plans.runs import read_parts
+
+        changed = {name: parts for name, parts in published.items() if name in self.NAMES or name == "staging"}
+        tables = {name: read_parts(spark, parts) for name, parts in changed.items()}
+        return replace(self, **tables, parts={**(self.parts or {}), **changed})
 
 
 def latest_time(df: DataFrame, column: str) -> Column:
@@ -208,9 +210,9 @@ class RegistrationRun:
     # 7-8. registrations
     @cached_property
     def registrations_cascaded(self) -> DataFrame:
-        df = registrations.cascade_department_to_registrations(
-            self.t.registrations, self.students_next, self.events, self.session
-        )
+        """The session's stored registrations under their students' new departments."""
+        stored = self.t.registrations.where(F.col("session_id_fk") == self.session)
+        df = registrations.cascade_department_to_registrations(stored, self.students_next, self.events, self.session)
         return self.keep("registrations_cascaded", df)
 
     @cached_property
@@ -234,8 +236,10 @@ class RegistrationRun:
 
     @cached_property
     def registrations_next(self) -> DataFrame:
-        kept = self.registrations_cascaded.select(*schemas.REGISTRATIONS)
-        return kept.unionByName(self.new_registrations.select(*schemas.REGISTRATIONS))
+        others = self.t.registrations.where(~F.col("session_id_fk").eqNullSafe(F.lit(self.session)))
+        current = self.registrations_cascaded.select(*schemas.REGISTRATIONS)
+        new = self.new_registrations.select(*schemas.REGISTRATIONS)
+        return others.select(*schemas.REGISTRATIONS).unionByName(current).unionByName(new)
 
     # 9. course summary
     @cached_property
@@ -350,6 +354,7 @@ class ImportResult:
     run: RegistrationRun
     run_summary: DataFrame
     published: dict[str, DataFrame]
+    parts: dict
 
 
 def run_registration_import(
@@ -385,4 +390,4 @@ def run_registration_import(
         if base:
             layered[name] = (base, column, [session])
     published = folder.publish(outputs, PUBLISHED_PARTITIONS, layered)
-    return ImportResult(run, report, published)
+    return ImportResult(run, report, published, folder.parts)

@@ -62,7 +62,7 @@ class StopRun(RuntimeError):
 # Version of the layout of saved run state (step outputs, markers, manifests,
 # stream state). Raised whenever saved state from earlier code must not be
 # resumed; it is part of every run id, so old state is simply never found.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def run_id_for(*parts: object) -> str:
@@ -101,6 +101,7 @@ class RunFolder:
         self.done: dict[str, str] = {}
         self.schemas: dict[str, str | None] = {}
         self.written: list[str] = []
+        self.parts: dict[str, list[TablePart]] = {}
 
     def _exists(self, path: str) -> bool:
         """Whether ``path`` exists: one file-system call, whatever the folder holds."""
@@ -151,7 +152,7 @@ class RunFolder:
         replaced values): only the rows of the replaced values are written; the
         current parts stay where they are, with those values excluded.
         """
-        parts: dict[str, list[TablePart]] = {}
+        parts = self.parts = {}
         layered = layered or {}
         for name, df in tables.items():
             if name in layered:

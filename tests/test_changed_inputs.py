@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -14,7 +15,11 @@ from registrar.sources.tables import read_table
 
 @pytest.fixture()
 def tables(data_root, tmp_path):
-    return shutil.copytree(f"{data_root}/sf0.001", tmp_path / "tables").as_posix()
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for table in os.listdir(f"{data_root}/sf0.001"):
+        shutil.copyfile(f"{data_root}/sf0.001/{table}", folder / table)
+    return str(folder)
 
 
 def replace(spark, tables, name, change):
