@@ -138,13 +138,6 @@ def birth_date(c: Column | str) -> Column:
     return iso_date(first)
 
 
-def local_now() -> Column:
-    """Current wall time in the institution's zone, to the second."""
-    return F.date_trunc(
-        "second", F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), F.current_timestamp().cast("timestamp_ntz"))
-    ).cast("timestamp_ntz")
-
-
 def study_gender(c: Column | str, labels: dict = STUDY_GENDERS) -> Column:
     return F.try_element_at(map_literal(labels), norm(c))
 

@@ -49,10 +49,6 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(strip(c) == "", F.lit(True))
 
 
-def null_if_blank(c: Column | str) -> Column:
-    return F.when(~is_blank(c), col_of(c))
-
-
 def empty_to_null(c: Column | str) -> Column:
     """A cell that is exactly '' becomes NULL; anything else is kept as is."""
     return F.when(col_of(c) != "", col_of(c))
@@ -90,11 +86,6 @@ def cap_tokens_from(arr: Column, start: int) -> Column:
     return F.coalesce(F.array_join(F.transform(rest, cap_first), " "), F.lit(""))
 
 
-def as_text(c: Column | str) -> Column:
-    """Value as text the way it is logged: integers in decimal, dates ISO."""
-    return col_of(c).cast("string")
-
-
 # The same white-space set for DuckDB's RE2 engine, whose \s is ASCII only;
 # used by the reference SQL that checks the jobs.
 SQL_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar import schemas
-from registrar.operators import lookup, staging, students
+from registrar.operators import consistency, lookup, staging, students
 from registrar.operators import registrations as regs
 from registrar.plans.registration_import import RegistrationRun, StoredTables
+from registrar.plans.runs import RunFolder, TablePart, job_store, run_id_for
 from registrar.functions.text import strip
-from registrar.sources.tables import read_table, tables_state
+from registrar.sources.tables import EXACT_CSV, read_table, table_path, tables_state
 
 CURRENT_SESSION = 16
 
@@ -41,6 +42,18 @@ def build_run(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSI
     return RegistrationRun(lines, StoredTables.load(spark, tables_dir), session, _ts(run_ts), keep=_scratch(spark))
 
 
+def _published(spark: SparkSession, tables_dir: str, job: str, outputs: dict[str, DataFrame], *parameters, append: str | None = None) -> dict[str, DataFrame]:
+    """What a job writes, published together in its own store; rows of ``append`` are added to the stored table.
+
+    Returns the rows as written. The same job over the same tables writes once.
+    """
+    names = ("registration_rows", "add_drop_rows", *StoredTables.NAMES) if job == "apply_add_drop" else ("registration_rows", *StoredTables.NAMES)
+    folder = RunFolder(spark, job_store(spark, tables_dir, job), run_id_for(job, tables_state(spark, tables_dir, *names), *parameters))
+    written = {name: folder.keep(f"publish_{name}", df) for name, df in outputs.items()}
+    folder.publish(outputs, appended={append: [TablePart(table_path(tables_dir, append))]} if append else None)
+    return written
+
+
 def clean_registration_values(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
     """Cleaned student number, names, level, mode, gender, semester, status and faculty text."""
     run = build_run(spark, tables_dir, session)
@@ -64,12 +77,9 @@ def stage_registrations(spark: SparkSession, tables_dir: str, session: int = CUR
 
 
 def replace_staging(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    """Staging as published when each run replaces it with exactly its own batch.
-
-    ``registrar.sources.tables.replace_partitions(rows, path, ["result_session_id"])``
-    writes it over the session's partition only, without reading staging.
-    """
-    return staging.staging_rows(_staged(build_run(spark, tables_dir, session)))
+    """Staging as published when each run replaces it with exactly its own batch."""
+    rows = staging.staging_rows(_staged(build_run(spark, tables_dir, session)))
+    return _published(spark, tables_dir, "replace_staging", {"staging": rows}, session)["staging"]
 
 
 def quarantine_unresolved_students(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
@@ -136,17 +146,22 @@ def apply_department_changes(spark: SparkSession, tables_dir: str, session: int
 
 
 def move_department_keep_session(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).moved_students(students.KEEP_SESSION)
+    """The next student master under this rule, as published."""
+    moved = build_run(spark, tables_dir, session).moved_students(students.KEEP_SESSION)
+    return _published(spark, tables_dir, "move_department_keep_session", {"students": moved}, session)["students"]
 
 
 def move_department_without_history(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
-    return build_run(spark, tables_dir, session).moved_students(students.OVERWRITE)
+    """The next student master under this rule, as published."""
+    moved = build_run(spark, tables_dir, session).moved_students(students.OVERWRITE)
+    return _published(spark, tables_dir, "move_department_without_history", {"students": moved}, session)["students"]
 
 
 def backfill_students(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION) -> DataFrame:
+    """Students inserted for the lines that no import covered; they are added to the published master."""
     run = build_run(spark, tables_dir, session)
-    batch = run.batch
-    return students.backfill_students(batch, run.t.students, run.t.faculties, run.t.departments, session)
+    rows = students.backfill_students(run.batch, run.t.students, run.t.faculties, run.t.departments, session)
+    return _published(spark, tables_dir, "backfill_students", {"students": rows}, session, append="students")["students"]
 
 
 def enrol_students(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
@@ -211,6 +226,19 @@ def consolidate_audit(spark: SparkSession, tables_dir: str, session: int = CURRE
     return build_run(spark, tables_dir, session, run_ts).audit
 
 
+def export_import_logs(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
+    """The logs of an import as CSV files with a header, a folder for each log, read back as they were logged."""
+    folder = RunFolder(spark, job_store(spark, tables_dir, "export_import_logs"), run_id_for(tables_state(spark, tables_dir, "registration_rows", *StoredTables.NAMES), session, run_ts))
+    logs = folder.keep("logs", build_run(spark, tables_dir, session, run_ts).audit, ["log"], EXACT_CSV)
+    return logs.select(*schemas.AUDIT)
+
+
+def check_student_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored record that breaks a rule between the tables."""
+    t = StoredTables.load(spark, tables_dir)
+    return consistency.check_student_records(t.registrations, t.students, t.courses, t.departments, t.enrolments, t.course_summary)
+
+
 def run_summary(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
     return build_run(spark, tables_dir, session, run_ts).run_summary
 
@@ -270,8 +298,8 @@ def apply_add_drop(spark: SparkSession, tables_dir: str, session: int = CURRENT_
     ts = _ts(run_ts) if run_ts is not None else latest_time(lines, "landed_ts")
     adds, drops = regs.last_adds_and_drops(candidates)
     after, _ = regs.apply_add_drop(t.registrations, regs.register_courses(adds, session, ts), drops)
-    written_once(regs.add_drop_log(actions, candidates), "add-drop-log")
-    return written_once(after.select(*schemas.REGISTRATIONS), "registrations")
+    outputs = {"registrations": after.select(*schemas.REGISTRATIONS), "add_drop_log": regs.add_drop_log(actions, candidates)}
+    return _published(spark, tables_dir, "apply_add_drop", outputs, session, run_ts)["registrations"]
 
 
 def registration_import_resume(
@@ -301,9 +329,12 @@ def provision_accounts(spark: SparkSession, tables_dir: str, session: int = CURR
 
 
 def provision_accounts_short_chain(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
-    from registrar.operators.enrolment import SHORT_CHAIN
+    """New accounts under the two-step rule; those that fall back to the matric number are logged without the secret."""
+    from registrar.operators.enrolment import SHORT_CHAIN, account_fallbacks
 
-    return _accounts(spark, tables_dir, SHORT_CHAIN, run_ts)
+    accounts = _accounts(spark, tables_dir, SHORT_CHAIN, run_ts)
+    _published(spark, tables_dir, "provision_accounts_short_chain", {"account_fallbacks": account_fallbacks(accounts)}, run_ts)
+    return accounts
 
 
 def provision_accounts_surname_only(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:

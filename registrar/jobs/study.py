@@ -69,6 +69,34 @@ def gender_profile_by_institution(spark: SparkSession, tables_dir: str) -> DataF
     return stats.gender_profile_by_institution(_clean(spark, tables_dir))
 
 
+def gender_gap_explained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.gender_gap_explained(_clean(spark, tables_dir))
+
+
+def study_report(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Run the whole study on one cleaned table and publish its findings, outliers and chart tables together.
+
+    They go to ``store`` (default: a folder of this survey under the shared
+    working folder) as ``clean_performance``, ``flag_outliers``,
+    ``score_histogram``, ``density_profile`` and ``findings``, which is returned.
+    """
+    from registrar.plans.runs import RunFolder, run_id_for
+    from registrar.session import work_root
+    from registrar.sources.tables import tables_state
+
+    state = tables_state(spark, tables_dir, "performance")
+    folder = RunFolder(spark, store or f"{work_root(spark)}/registrar/study_report/{run_id_for(tables_dir)}", run_id_for("study_report", state))
+    clean = folder.keep("cleaned", _clean(spark, tables_dir))
+    tables = {
+        "clean_performance": clean,
+        "flag_outliers": stats.flag_outliers(clean),
+        "score_histogram": stats.score_histogram(clean),
+        "density_profile": stats.density_profile(clean),
+        "findings": stats.study_findings(clean),
+    }
+    return folder.publish(tables)["findings"]
+
+
 def _model_path(spark: SparkSession, tables_dir: str) -> str:
     from registrar.plans.runs import run_id_for
     from registrar.sources.tables import tables_state

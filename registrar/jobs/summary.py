@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from registrar import schemas
 from registrar.operators import summary
 from registrar.plans.registration_import import latest_time
-from registrar.sources.tables import read_table
+from registrar.plans.runs import RunFolder, TablePart, job_store, run_id_for
+from registrar.sources.tables import read_table, table_path, tables_state
 
 CURRENT_SESSION = 16
 
@@ -55,10 +56,16 @@ def upsert_course_summary(spark: SparkSession, tables_dir: str, session: int | N
 
 
 def insert_only_course_summary(spark: SparkSession, tables_dir: str, session: int | None = None, run_ts=None) -> DataFrame:
+    """Summary rows of keys not stored yet, added to the published summary."""
     regs = _registrations(spark, tables_dir)
     groups = summary.enrolment_counts(regs, session)
     stored = read_table(spark, tables_dir, "course_summary")
-    return summary.merge_summary(stored, groups, _run_ts(regs, run_ts), insert_only=True)
+    new = summary.merge_summary(stored, groups, _run_ts(regs, run_ts), insert_only=True)
+    # A run over the same tables is found again, so its rows are added once.
+    folder = RunFolder(spark, job_store(spark, tables_dir, "insert_only_course_summary"), run_id_for(tables_state(spark, tables_dir, "registrations", "course_summary"), session, run_ts))
+    rows = folder.keep("new_rows", new)
+    folder.publish({"course_summary": rows.select(*schemas.COURSE_SUMMARY)}, appended={"course_summary": [TablePart(table_path(tables_dir, "course_summary"))]})
+    return rows
 
 
 def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT_SESSION, run_ts=None) -> DataFrame:
@@ -67,11 +74,8 @@ def summary_refresh(spark: SparkSession, tables_dir: str, session: int = CURRENT
     Only the session's partition is written (under the shared working
     folder); the other sessions are read where they are stored.
     """
-    from registrar.plans.runs import TablePart
     from registrar.plans.summary_refresh import run_summary_refresh
-    from registrar.plans.runs import run_id_for
     from registrar.session import work_root
-    from registrar.sources.tables import table_path, tables_state
 
     regs = _registrations(spark, tables_dir)
     if run_ts is None:

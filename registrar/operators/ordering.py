@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.sources.scratch import written_once
+from registrar.sources.scratch import sent_whole_if_small, written_once
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: str, last: bool = False) -> DataFrame:
@@ -106,6 +106,26 @@ def last_before(
     )
 
 
+def running_totals(df: DataFrame, group: str, order: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_running``, the sum of ``value`` up to each row of its group by ``order``, and ``_total``, that of the group.
+
+    Rows are range-partitioned on (group, order), so a large group spans many
+    tasks; what a slice carries over comes from a table with one row per slice
+    and group. ``order`` must be unique within a group; NULL is a group.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = written_once(df.repartitionByRange(n, group, order).withColumn("_slice", F.spark_partition_id()), "totals")
+    slices = ranged.groupBy(F.col("_slice").alias("_of_slice"), F.col(group).alias("_of_group")).agg(F.sum(value).alias("_sum"))
+    whole = Window.partitionBy("_of_group")
+    earlier = whole.orderBy("_of_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("_of_slice", "_of_group", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"), F.sum("_sum").over(whole).alias("_total"))
+    within = Window.partitionBy("_slice", group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(value).over(within))
+    carried = sent_whole_if_small(written_once(carried, "carried"))
+    out = local.join(carried, (F.col("_slice") == F.col("_of_slice")) & F.col(group).eqNullSafe(F.col("_of_group")))
+    return out.select(*df.columns, (F.col("_carry") + F.col("_local")).alias("_running"), "_total")
+
+
 def drop_copies(df: DataFrame) -> DataFrame:
     """Each row once, for tables whose repeated rows are whole copies (re-delivered lines).
 

@@ -10,13 +10,17 @@ called through the SQL ``reflect`` function, so no Python runs per row.
 
 from __future__ import annotations
 
+import functools
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import codes
 from registrar.functions.text import strip
+from registrar.operators.ordering import running_totals
+from registrar.sources.scratch import sent_whole_if_small, written_once
 
 # Regularized incomplete Beta function of the Commons Math library in Spark's classpath.
 BETA_CLASS = "org.apache.commons.math3.special.Beta"
@@ -69,47 +73,72 @@ def _group_col(by: str | None) -> Column:
     return F.col(by).cast("string") if by else F.lit(None).cast("string")
 
 
+def score_counts(rows: DataFrame, group: str) -> DataFrame:
+    """How often each CGPA occurs in each group (``_c``): all that quantiles, whiskers and moments need."""
+    return rows.where(F.col("cgpa").isNotNull()).groupBy(group, "cgpa").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def quantiles(counts: DataFrame, group: str, probs: list[float]) -> DataFrame:
+    """Per group its rows ``n`` and exact quantiles ``q0, q1, ...``, interpolated between neighbours in order.
+
+    Ranks come from running totals over value ranges, so no task needs a whole
+    group, however many different values it has.
+    """
+    ranked = running_totals(counts, group, "cgpa", "_c")
+    found = [F.max("_total").alias("n")]
+    for i, p in enumerate(probs):
+        rank = F.lit(p) * (F.col("_total") - 1)
+        found.append(F.min(F.when(F.col("_running") > F.floor(rank), F.col("cgpa"))).alias(f"_lo{i}"))
+        found.append(F.min(F.when(F.col("_running") > F.ceil(rank), F.col("cgpa"))).alias(f"_hi{i}"))
+    out = ranked.groupBy(group).agg(*found)
+    part = [F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1)) for p in probs]
+    return out.select(group, "n", *[((1 - w) * F.col(f"_lo{i}") + w * F.col(f"_hi{i}")).alias(f"q{i}") for i, w in enumerate(part)])
+
+
+def _with_group(rows: DataFrame, group: str, per_group: DataFrame) -> DataFrame:
+    """Rows with the columns of their group; ``per_group`` goes to every executor if it is counted small."""
+    found = sent_whole_if_small(written_once(per_group.withColumnRenamed(group, "_group"), "groups"))
+    return rows.join(found, rows[group].eqNullSafe(found["_group"]), "left").drop("_group")
+
+
+def _with_gender(counts: DataFrame, per_gender: DataFrame) -> DataFrame:
+    """The same by gender, which has three values at most."""
+    found = F.broadcast(per_gender.withColumnRenamed("gender", "_gender"))
+    return counts.join(found, counts["gender"].eqNullSafe(found["_gender"])).drop("_gender")
+
+
 def handle_missing_scores(clean: DataFrame, strategy: str = "median", by: str | None = "gender") -> DataFrame:
     """Drop rows without CGPA, or fill it with the group's (or overall) mean or median."""
     if strategy == "drop":
         return clean.where(F.col("cgpa").isNotNull()).withColumn("cgpa_imputed", F.lit(False))
     if strategy not in ("mean", "median"):
         raise ValueError(f"unknown strategy: {strategy}")
-    stat = F.avg("cgpa") if strategy == "mean" else F.median("cgpa")
     keyed = clean.withColumn("_g", _group_col(by))
-    fills = keyed.groupBy("_g").agg(stat.alias("_fill")).withColumnRenamed("_g", "_fg")
-    out = keyed.join(fills, keyed["_g"].eqNullSafe(fills["_fg"]), "left")
+    if strategy == "mean":
+        fills = keyed.groupBy("_g").agg(F.avg("cgpa").alias("_fill"))
+    else:
+        fills = quantiles(score_counts(keyed, "_g"), "_g", [0.5]).select("_g", F.col("q0").alias("_fill"))
     imputed = F.col("cgpa").isNull() & F.col("_fill").isNotNull()
-    return out.select(
-        *[c for c in clean.columns if c != "cgpa"],
-        F.coalesce("cgpa", "_fill").alias("cgpa"),
-        imputed.alias("cgpa_imputed"),
-    ).select(*clean.columns, "cgpa_imputed")
+    filled = {"cgpa_imputed": imputed, "cgpa": F.coalesce("cgpa", "_fill")}
+    return _with_group(keyed, "_g", fills).withColumns(filled).select(*clean.columns, "cgpa_imputed")
 
 
-def _quartile_fences(scored: DataFrame, group: str, approx: bool = False) -> DataFrame:
-    probs = [0.25, 0.5, 0.75]
-    if approx:
-        q = F.percentile_approx("cgpa", probs, 10000)
-    else:
-        q = F.percentile("cgpa", F.array(*[F.lit(p) for p in probs]))
-    return scored.groupBy(group).agg(F.count("cgpa").alias("n"), q.alias("_q")).select(
-        group,
-        "n",
-        F.col("_q")[0].cast("double").alias("q1"),
-        F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q3"),
-    )
+def _fences() -> tuple[Column, Column]:
+    """1.5 interquartile ranges beyond the quartiles ``q1`` and ``q3``."""
+    iqr = F.col("q3") - F.col("q1")
+    return F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+
+
+def _quartiles(counts: DataFrame, group: str) -> DataFrame:
+    return quantiles(counts, group, [0.25, 0.5, 0.75]).toDF(group, "n", "q1", "median", "q3")
 
 
 def flag_outliers(clean: DataFrame, by: str | None = None, drop: bool = False) -> DataFrame:
     """Flag CGPA values beyond 1.5 interquartile ranges of their group's quartiles."""
     scored = clean.where(F.col("cgpa").isNotNull()).withColumn("group_value", _group_col(by))
-    fences = _quartile_fences(scored, "group_value").withColumnRenamed("group_value", "_fg")
-    out = scored.join(fences, scored["group_value"].eqNullSafe(fences["_fg"]), "left")
-    iqr = F.col("q3") - F.col("q1")
-    outlier = (F.col("cgpa") < F.col("q1") - 1.5 * iqr) | (F.col("cgpa") > F.col("q3") + 1.5 * iqr)
-    out = out.select("student_id", "group_value", "cgpa", outlier.alias("is_outlier"))
+    low, high = _fences()
+    out = _with_group(scored, "group_value", _quartiles(score_counts(scored, "group_value"), "group_value"))
+    out = out.select("student_id", "group_value", "cgpa", ((F.col("cgpa") < low) | (F.col("cgpa") > high)).alias("is_outlier"))
     return out.where(~F.col("is_outlier")) if drop else out
 
 
@@ -171,28 +200,21 @@ def score_histogram(clean: DataFrame, lo: float = 0.0, hi: float = 5.0, bins: in
 
 def box_summary(clean: DataFrame, approx: bool = False) -> DataFrame:
     """Quartiles, whiskers and outlier count of CGPA per gender (exact or approximate quartiles)."""
-    scored = clean.where(F.col("cgpa").isNotNull())
-    q = _quartile_fences(scored, "gender", approx).withColumnRenamed("gender", "_fg")
-    out = scored.join(q, scored["gender"].eqNullSafe(q["_fg"]), "inner")
-    iqr = F.col("q3") - F.col("q1")
-    low, high = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+    counts = score_counts(clean, "gender")
+    if approx:
+        q = clean.groupBy("gender").agg(F.count("cgpa").alias("n"), F.percentile_approx("cgpa", [0.25, 0.5, 0.75], 10000).alias("_q"))
+        quartiles = q.where("n > 0").select("gender", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    else:
+        quartiles = _quartiles(counts, "gender")
+    low, high = _fences()
     x = F.col("cgpa")
-    agg = out.groupBy("_fg", "n", "q1", "median", "q3").agg(
+    agg = _with_gender(counts, quartiles).groupBy("gender", "n", "q1", "median", "q3").agg(
         F.min(F.when(x >= low, x)).alias("lower_whisker"),
         F.max(F.when(x <= high, x)).alias("upper_whisker"),
-        F.count_if((x < low) | (x > high)).alias("n_outliers"),
-    )
-    return agg.select(
-        F.col("_fg").alias("gender"),
-        F.col("n").cast("long"),
-        "q1",
-        "median",
-        "q3",
-        (F.col("q3") - F.col("q1")).alias("iqr"),
-        "lower_whisker",
-        "upper_whisker",
-        F.col("n_outliers").cast("long"),
+        F.sum(F.when((x < low) | (x > high), F.col("_c")).otherwise(0)).alias("n_outliers"),
     )
+    iqr = (F.col("q3") - F.col("q1")).alias("iqr")
+    return agg.select("gender", "n", "q1", "median", "q3", iqr, "lower_whisker", "upper_whisker", "n_outliers")
 
 
 def density_profile(clean: DataFrame, points: int = 51, step: float = 0.1) -> DataFrame:
@@ -295,31 +317,30 @@ def institution_gender_ttests(clean: DataFrame) -> DataFrame:
 
 def normality_check(clean: DataFrame) -> DataFrame:
     """Jarque-Bera statistic per gender from population moments; p = exp(-JB/2)."""
-    scored = clean.where(F.col("cgpa").isNotNull())
-    means = scored.groupBy("gender").agg(F.avg("cgpa").alias("_mean")).withColumnRenamed("gender", "_mg")
-    centred = scored.join(means, scored["gender"].eqNullSafe(means["_mg"]), "inner").withColumn(
-        "_d", F.col("cgpa") - F.col("_mean")
-    )
-    d = F.col("_d")
-    m = centred.groupBy("_mg").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(d * d).alias("_m2"), F.avg(d * d * d).alias("_m3"), F.avg(d * d * d * d).alias("_m4")
+    counts = score_counts(clean, "gender")
+    c, total = F.col("_c"), F.sum("_c")
+    means = counts.groupBy("gender").agg((F.sum(c * F.col("cgpa")) / total).alias("_mean"))
+    d = F.col("cgpa") - F.col("_mean")
+    m = _with_gender(counts, means).groupBy("gender").agg(
+        total.alias("n"), *[(F.sum(c * F.pow(d, k)) / total).alias(f"_m{k}") for k in (2, 3, 4)]
     )
     ok = F.col("_m2") > 0
     skew = F.when(ok, F.col("_m3") / F.pow(F.col("_m2"), 1.5))
     kurt = F.when(ok, F.col("_m4") / (F.col("_m2") * F.col("_m2")) - 3)
-    out = m.select(F.col("_mg").alias("gender"), "n", skew.alias("skewness"), kurt.alias("excess_kurtosis"))
+    out = m.select("gender", "n", skew.alias("skewness"), kurt.alias("excess_kurtosis"))
     jb = F.col("n") / 6 * (F.col("skewness") * F.col("skewness") + F.col("excess_kurtosis") * F.col("excess_kurtosis") / 4)
     return out.withColumn("jb", jb).withColumn("p", F.exp(-F.col("jb") / 2))
 
 
 def variance_check(clean: DataFrame) -> DataFrame:
     """Brown-Forsythe (median-centred Levene) test of equal CGPA variance, Female vs Male."""
-    scored = clean.where(F.col("cgpa").isNotNull() & F.col("gender").isin(FEMALE, MALE))
-    med = scored.groupBy("gender").agg(F.median("cgpa").alias("_med"))
-    z = scored.join(med, "gender").select("gender", F.abs(F.col("cgpa") - F.col("_med")).alias("z"))
-    per = z.groupBy("gender").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("z").alias("_zbar"), F.coalesce(F.var_pop("z"), F.lit(0.0)).alias("_vp")
+    counts = score_counts(clean.where(F.col("gender").isin(FEMALE, MALE)), "gender")
+    medians = quantiles(counts, "gender", [0.5])
+    c, z = F.col("_c"), F.abs(F.col("cgpa") - F.col("q0"))
+    per = _with_gender(counts, medians).groupBy("gender").agg(
+        F.sum(c).alias("_n"), (F.sum(c * z) / F.sum(c)).alias("_zbar"), (F.sum(c * z * z) / F.sum(c)).alias("_z2")
     )
+    per = per.withColumn("_vp", F.greatest(F.col("_z2") - F.col("_zbar") * F.col("_zbar"), F.lit(0.0)))
     tot = per.agg(
         F.sum("_n").alias("N"),
         F.count(F.lit(1)).alias("k"),
@@ -377,6 +398,66 @@ def predict_cgpa(clean: DataFrame) -> DataFrame:
     return m.select(F.inline(terms)).select("term", F.col("value").cast("double"))
 
 
+def least_squares(rows: DataFrame, target: str, terms: list[str]) -> list[tuple[float, float] | None]:
+    """Coefficient and standard error of each term in a fit with an intercept; None if they are not unique.
+
+    One pass gives the means' cross products, a matrix as wide as the terms,
+    which is all that the fit needs however many rows there are.
+    """
+    columns = [*terms, target]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
+    found = rows.agg(F.count(F.lit(1)), *[F.covar_pop(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")) for i, j in pairs]).first()
+    n, k = found[0], len(terms)
+    free = n - k - 1
+    if free < 1:
+        return [None] * k
+    spread = np.zeros((k + 1, k + 1))
+    for (i, j), value in zip(pairs, found[1:], strict=True):
+        spread[i, j] = spread[j, i] = value
+    scale = np.sqrt(np.diag(spread)[:k])
+    if not scale.all() or np.linalg.matrix_rank(spread[:k, :k] / np.outer(scale, scale), tol=1e-10, hermitian=True) < k:
+        return [None] * k
+    inverse = np.linalg.inv(spread[:k, :k])
+    slopes = inverse @ spread[:k, k]
+    residual = max(0.0, spread[k, k] - slopes @ spread[:k, k]) * n / free
+    return [(float(b), math.sqrt(residual * v / n)) for b, v in zip(slopes, np.diag(inverse), strict=True)]
+
+
+def gender_gap_explained(clean: DataFrame) -> DataFrame:
+    """The CGPA gap of women to men, as it is and with equal UTME score and WAEC points.
+
+    Columns ``model, n, gap, std_error, df, t, p``: the coefficient of being
+    female in a least-squares fit, its standard error and its t-test. A fit that
+    is not unique, or has no degree of freedom left, gives NULLs.
+    """
+    rows = complete_rows(clean).where(F.col("gender").isin(FEMALE, MALE)).withColumn("female", (F.col("gender") == FEMALE).cast("int"))
+    n = rows.count()
+    models = {"gender": ["female"], "gender_and_scores": ["female", "utme_score", "waec_points"]}
+    fits = [(name, n, *(least_squares(rows, "cgpa", terms)[0] or (None, None)), n - len(terms) - 1) for name, terms in models.items()]
+    out = clean.sparkSession.createDataFrame(fits, "model string, n long, gap double, std_error double, df long")
+    out = out.withColumn("t", F.when(F.col("std_error") > 0, F.col("gap") / F.col("std_error")))
+    return out.withColumn("p", t_two_sided_p(F.col("t"), F.col("df")))
+
+
+def study_findings(clean: DataFrame) -> DataFrame:
+    """Every number of the study's statistics as ``finding, item, measure, value``."""
+    findings = {
+        "group_profile": (group_profile(clean), "group_value"),
+        "box_summary": (box_summary(clean), "gender"),
+        "score_correlation": (score_correlation(clean), "pair"),
+        "gender_ttest": (gender_ttest(clean), "method"),
+        "normality_check": (normality_check(clean), "gender"),
+        "variance_check": (variance_check(clean), None),
+        "predict_cgpa": (predict_cgpa(clean), "term"),
+    }
+    parts = []
+    for name, (found, key) in findings.items():
+        item = F.col(key) if key else F.lit(None).cast("string")
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in found.columns if c != key]
+        parts.append(found.select(F.lit(name).alias("finding"), item.alias("item"), F.inline(F.array(*values))))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def predict_cgpa_scores(clean: DataFrame, model: DataFrame) -> DataFrame:
     """Prediction and residual of every complete row under a fitted model (term, value)."""
 

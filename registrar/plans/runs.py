@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from registrar.session import work_root
+
 
 @dataclass(frozen=True)
 class TablePart:
@@ -119,16 +121,16 @@ class RunFolder:
             n += 1
         return None, n
 
-    def keep(self, step: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` once per run and return it read back from storage."""
+    def keep(self, step: str, df: DataFrame, partition_by: list[str] | None = None, csv: dict | None = None) -> DataFrame:
+        """Write ``df`` once per run, as Parquet or with these options as CSV, and return it read back from storage."""
         if step not in self.done:
             found, attempt = self._find(step)
             if found is None:
                 path = f"{self.dir}/{step}/attempt={attempt}"
-                writer = df.write
+                writer = df.write.format("csv" if csv else "parquet").options(**(csv or {}))
                 if partition_by:
                     writer = writer.partitionBy(*partition_by)
-                writer.parquet(path)
+                writer.save(path)
                 self.written.append(step)
                 found = path
             self.done[step] = found
@@ -137,7 +139,7 @@ class RunFolder:
                 raise StopRun(step)
         # Partition columns keep their written types instead of inferred ones.
         schema = StructType.fromJson(json.loads(self.schemas[step]))
-        return self.spark.read.schema(schema).parquet(self.done[step])
+        return self.spark.read.schema(schema).format("csv" if csv else "parquet").options(**(csv or {})).load(self.done[step])
 
     def publish(
         self,
@@ -145,12 +147,15 @@ class RunFolder:
         partitions: dict[str, list[str]] | None = None,
         layered: dict[str, tuple[list[TablePart], str, list]] | None = None,
         manifest_root: str | None = None,
+        appended: dict[str, list[TablePart]] | None = None,
     ) -> dict[str, DataFrame]:
         """Write every table, then make them visible together through the manifest.
 
         ``layered`` maps a table to (its current parts, partition column,
         replaced values): only the rows of the replaced values are written; the
         current parts stay where they are, with those values excluded.
+        ``appended`` maps a table to the parts that its rows are added to. As a
+        run writes its rows once, a repeated run adds nothing.
         """
         parts = self.parts = {}
         layered = layered or {}
@@ -165,7 +170,7 @@ class RunFolder:
             else:
                 step = f"publish_{name}"
                 self.keep(step, df, (partitions or {}).get(name))
-                parts[name] = [TablePart(self.done[step], schema=self.schemas.get(step))]
+                parts[name] = [*(appended or {}).get(name, ()), TablePart(self.done[step], schema=self.schemas.get(step))]
         manifest = f"{(manifest_root or self.root).rstrip('/')}/manifest"
         # The "r" keeps the partition value text (an all-digit id would be read as a number).
         marker = f"{manifest}/run_id=r{self.run_id}"
@@ -205,6 +210,11 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, list[TablePart
     return out
 
 
+def job_store(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Where a job publishes what it makes of a folder of tables, for ``published_tables`` to find."""
+    return f"{work_root(spark)}/registrar/{job}/{run_id_for(tables_dir)}"
+
+
 class ScratchFolder:
     """Step outputs of one job call, each written once as Parquet and read back.
 

@@ -13,9 +13,10 @@ same files again adds nothing.
 
 from __future__ import annotations
 
+import datetime
+import io
 import re
 import zipfile
-import io
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -62,7 +63,22 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _cell_text(cell, shared: list[str]) -> str:
+def _date_styles(styles: ElementTree.Element) -> set[int]:
+    """Numbers of the cell styles that show a date: built-in ones, and own formats with a day, month or year in them."""
+    shown = {int(f.get("numFmtId")): re.sub(r'"[^"]*"|\[[^]]*\]|\\.', "", f.get("formatCode")) for f in styles.findall("m:numFmts/m:numFmt", _NS)}
+    dates = {*range(14, 18), 22, *range(27, 37), *range(50, 59)} - shown.keys()
+    dates |= {number for number, code in shown.items() if re.search("[dy]|mmm", code.lower())}
+    formats = [int(xf.get("numFmtId", 0)) for xf in styles.findall("m:cellXfs/m:xf", _NS)]
+    return {i for i, number in enumerate(formats) if number in dates}
+
+
+def _serial_date(days: float, from_1904: bool) -> str:
+    """The time that a workbook stores as days since the start of its calendar, to the second."""
+    start = datetime.datetime(1904, 1, 1) if from_1904 else datetime.datetime(1899, 12, 30 if days >= 60 else 31)
+    return str(start + datetime.timedelta(seconds=round(days * 86400)))
+
+
+def _cell_text(cell, shared: list[str], dates: set[int], from_1904: bool) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
@@ -72,6 +88,8 @@ def _cell_text(cell, shared: list[str]) -> str:
     if kind == "s":
         return shared[int(value.text)]
     text = value.text
+    if kind in (None, "n") and int(cell.get("s", 0)) in dates and 0 <= float(text) < 2958466:  # up to the year 9999
+        return _serial_date(float(text), from_1904)
     if kind is None and re.fullmatch(r"-?\d+\.0", text):
         # Whole numbers stored as floats keep their integer spelling.
         text = text[:-2]
@@ -79,7 +97,7 @@ def _cell_text(cell, shared: list[str]) -> str:
 
 
 def read_xlsx_rows(content: bytes, sheet: str | None = None) -> list[list[str]]:
-    """Rows of one worksheet as lists of cell text (sparse cells filled with '')."""
+    """Rows of one worksheet as lists of cell text: sparse cells are '', dates read ``2001-05-03 00:00:00``."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
@@ -94,11 +112,14 @@ def read_xlsx_rows(content: bytes, sheet: str | None = None) -> list[list[str]]:
         target = targets[chosen.get(_REL)].lstrip("/")
         path = target if target.startswith("xl/") else f"xl/{target}"
         data = ElementTree.fromstring(z.read(path))
+        dates = _date_styles(ElementTree.fromstring(z.read("xl/styles.xml"))) if "xl/styles.xml" in z.namelist() else set()
+        properties = book.find("m:workbookPr", _NS)
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
     rows = []
     for row in data.iter(f"{{{_NS['m']}}}row"):
         cells: dict[int, str] = {}
         for cell in row.findall("m:c", _NS):
-            cells[_column_index(cell.get("r"))] = _cell_text(cell, shared)
+            cells[_column_index(cell.get("r"))] = _cell_text(cell, shared, dates, from_1904)
         width = max(cells) + 1 if cells else 0
         rows.append([cells.get(i, "") for i in range(width)])
     return rows
@@ -133,7 +154,7 @@ def _csv_rows(content: bytes) -> list[list[str]]:
 
 def read_workbooks(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: list[str],
     sheet: str | None = None,
     hyphens: bool = False,
@@ -178,6 +199,46 @@ def land_admission_lines(lines: DataFrame) -> DataFrame:
     return landed_lines(lines, schemas.ADMISSION_LANDING, schemas.ADMISSION_SHEET)
 
 
+def land_workbooks(
+    spark: SparkSession, inbox: str, store: str, table: str, session: int, sheet: str | None = None, landed: datetime.datetime | None = None
+) -> DataFrame:
+    """Land the workbooks of a folder that are new since the last landing, and return the whole landed table.
+
+    ``table`` is ``registration_rows`` or ``admission_rows``; ``session`` is the one
+    the workbooks are for. Files rank by the time they were saved, then by name,
+    after all files landed before, so lines of later files count as later. Lines
+    and the list of landed files are published together under ``store``: a landing
+    that was cut off starts again, and a repeated one adds nothing. A file that was
+    saved again lands again. Admissions files without a matric number column land
+    no line.
+    """
+    from registrar.plans.runs import RunFolder, published_tables, read_parts, run_id_for
+
+    admissions = table == "admission_rows"
+    columns, landing = (schemas.ADMISSION_SHEET, schemas.ADMISSION_LANDING) if admissions else (schemas.REGISTRATION_SHEET, schemas.REGISTRATION_LANDING)
+    parts = published_tables(spark, store)
+    known = read_parts(spark, parts[f"{table}_files"]) if f"{table}_files" in parts else None
+    # Spark's own listing of a folder is held by its driver, so the new names fit there too.
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.{xlsx,csv}").load(inbox).select("path", F.col("modificationTime").alias("saved"))
+    new = found if known is None else found.join(known, ["path", "saved"], "left_anti")
+    files = new.orderBy("saved", "path").collect()
+    if files:
+        last = known.agg(F.max("rank")).first()[0] if known is not None else 0
+        ranked = spark.createDataFrame([(f["path"], f["saved"], last + i) for i, f in enumerate(files, 1)], "path string, saved timestamp, rank long")
+        names = [re.sub(r"([\\\[\]{}*?,])", r"\\\1", f["path"]) for f in files]
+        lines = read_workbooks(spark, names, columns, sheet, admissions, "matric_number" if admissions else None)
+        lines = lines.join(ranked, lines["source_file"] == ranked["path"])
+        times = {"exported_ts": F.col("saved").cast("timestamp_ntz"), "landed_ts": F.lit(landed or datetime.datetime.now()).cast("timestamp_ntz")}
+        lines = lines.withColumns({"row_seq": file_row_seq("rank", "line_no"), "run_session": F.lit(session), **times})
+        folder = RunFolder(spark, store, run_id_for(table, session, *[(f["path"], f["saved"]) for f in files]))
+        outputs = {table: landed_lines(lines, landing, columns), f"{table}_files": ranked}
+        folder.publish(outputs, appended=parts)
+        parts = published_tables(spark, store)
+    elif known is None:
+        raise FileNotFoundError(f"no workbook in {inbox}")
+    return read_parts(spark, parts[table])
+
+
 def append_new_lines(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Append lines whose ``row_seq`` the target lacks, partitioned by ``run_session``."""
     from registrar.plans.runs import _read_or_none

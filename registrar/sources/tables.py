@@ -27,19 +27,5 @@ def tables_state(spark: SparkSession, root: str, *names: str) -> str:
     return f"{root}|{count}|{digest}"
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a Parquet table, creating it when absent."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a log or dataset as CSV with a header (one folder of part files)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+#: Options under which text comes back from CSV files exactly as it was: quotes are doubled, and NULL is \\N, unlike ''.
+EXACT_CSV = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\\N", "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
