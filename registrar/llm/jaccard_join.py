@@ -34,7 +34,7 @@ from registrar.sources.scratch import sent_whole_if_small, written_once
 #: Smaller sets have every shingle as a part of its own.
 CUT_FROM = 150
 #: Shingles that one task holds at a time; cells with more are split.
-CELL_SHINGLES = 4_000_000
+CELL_SHINGLES = 2_000_000
 #: Pivots of a large cell in each round.
 PIVOTS = 64
 

@@ -29,8 +29,8 @@ from registrar.sources.scratch import sent_whole_if_small, written_once
 
 LENGTH = 200
 GRAM = 64
-#: Bytes of text that one shard sorts, on average. An anchor with over an eighth of that is not sorted, so shards stay near it.
-SHARD_BYTES = 3 << 20
+#: Bytes of text that one shard sorts, on average. An anchor with over a quarter of that is not sorted, so shards stay near it.
+SHARD_BYTES = 3 << 19
 _PLACE_BITS = np.uint64(0xFFFFF)
 
 
@@ -79,24 +79,25 @@ def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     words = np.zeros(size, np.uint64)
     for i in range(8):
         words = words << np.uint64(8) | padded[i : i + size]
-    order = np.argsort(words)
+    places = np.arange(size, dtype=np.int32)
+    order = np.argsort(words).astype(np.int32)
     ranked = words[order]
     heads = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    rank = np.empty(size + 1, np.int64)
+    rank = np.empty(size + 1, np.int32)
     rank[size] = -1
-    rank[order] = np.maximum.accumulate(np.where(heads, np.arange(size), 0))
+    rank[order] = np.maximum.accumulate(np.where(heads, places, 0))
     sorted_bytes = 8
     while sorted_bytes < depth:
         alone = heads & np.append(heads[1:], True)
-        places = np.flatnonzero(~alone)
-        if not len(places):
+        tied = places[~alone]
+        if not len(tied):
             break
-        suffixes = order[places]
-        keys = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + sorted_bytes, size)] + 1
+        suffixes = order[tied]
+        keys = rank[suffixes].astype(np.int64) * (size + 1) + rank[np.minimum(suffixes + sorted_bytes, size)] + 1
         inner = np.argsort(keys)
-        order[places], keys = suffixes[inner], keys[inner]
-        heads[places] |= np.concatenate(([True], keys[1:] != keys[:-1]))
-        rank[order] = np.maximum.accumulate(np.where(heads, np.arange(size), 0))
+        order[tied], keys = suffixes[inner], keys[inner]
+        heads[tied] |= np.concatenate(([True], keys[1:] != keys[:-1]))
+        rank[order] = np.maximum.accumulate(np.where(heads, places, 0))
         sorted_bytes *= 2
     return order, words
 
@@ -192,7 +193,7 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     first = F.min(F.struct("id", "node", "place")).alias("first")
     chosen = written_once(repeated.groupBy("anchor", "around").agg(F.count("*").alias("times"), first).select("anchor", "around", "times", "first.*"), "surroundings")
     sizes = chosen.groupBy("anchor").agg(F.sum(F.col("place").bitwiseAND(0xFFFF) + length - 1).alias("bytes"))
-    frequent = written_once(sizes.where(F.col("bytes") > SHARD_BYTES // 8).select("anchor"), "frequent")
+    frequent = written_once(sizes.where(F.col("bytes") > SHARD_BYTES // 4).select("anchor"), "frequent")
     counted = np.array([row["anchor"] for row in frequent.collect()], np.int64)
     if len(counted):
         chosen = chosen.join(sent_whole_if_small(frequent), "anchor", "left_anti")
