@@ -29,7 +29,7 @@ from registrar.sources.scratch import sent_whole_if_small, written_once
 
 LENGTH = 200
 GRAM = 64
-#: Bytes of text that one shard sorts, on average. An anchor with over a quarter of that is not sorted, so shards stay near it.
+#: Bytes of text that one shard sorts, on average. An anchor with more is not sorted, so none fills several shards.
 SHARD_BYTES = 3 << 19
 _PLACE_BITS = np.uint64(0xFFFFF)
 
@@ -193,7 +193,7 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     first = F.min(F.struct("id", "node", "place")).alias("first")
     chosen = written_once(repeated.groupBy("anchor", "around").agg(F.count("*").alias("times"), first).select("anchor", "around", "times", "first.*"), "surroundings")
     sizes = chosen.groupBy("anchor").agg(F.sum(F.col("place").bitwiseAND(0xFFFF) + length - 1).alias("bytes"))
-    frequent = written_once(sizes.where(F.col("bytes") > SHARD_BYTES // 4).select("anchor"), "frequent")
+    frequent = written_once(sizes.where(F.col("bytes") > SHARD_BYTES).select("anchor"), "frequent")
     counted = np.array([row["anchor"] for row in frequent.collect()], np.int64)
     if len(counted):
         chosen = chosen.join(sent_whole_if_small(frequent), "anchor", "left_anti")
