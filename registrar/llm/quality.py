@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 PASSAGE = 512
 #: Labelled documents that are learned from at most, about; they are chosen by a hash of the text.
 SAMPLE_ROWS = 6000
+#: Bytes of text that go to the driver for learning.
+SAMPLE_BYTES = 64 << 20
 #: Kinds of bytes: lower case, upper case, digits, space, line ends, sentence marks, other marks by group, beyond ASCII.
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r\t", ".,;:'\"?-", "!", "|", "*#%&$@", "<>{}[]()=+/\\_~^`")
 _KIND = np.full(256, len(KINDS), np.int64)
@@ -103,11 +105,21 @@ def fit_attention(texts: list[str], labels: np.ndarray, width: int = 16, steps:
 
 
 def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AttentionModel | None:
-    """Learn from ``text`` and ``quality`` (0 or 1); rows without a label are ignored. None if no row has one."""
-    labelled = labelled.where("quality IS NOT NULL").select("text", F.col("quality").cast("double").alias("quality"))
-    share = sample_rows / max(1, labelled.count())
-    chance = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit("")), F.lit("sample")), 11) / float(1 << 53)
-    rows = sorted((row["text"] or "", row["quality"]) for row in labelled.where(chance < share).distinct().collect())
+    """Learn from ``text`` and ``quality`` (0 or 1); rows without a label are ignored. None if no row has one.
+
+    Each label gives half of the sample, drawn from its distinct texts, so that
+    copies crowd nothing out. The driver receives some ``SAMPLE_BYTES`` at most,
+    and texts of over a hundredth of that are not learned from.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    labelled = labelled.where("quality IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), F.col("quality").cast("double").alias("quality")).where(size <= SAMPLE_BYTES // 100)
+    texts = labelled.groupBy("quality", F.xxhash64("text").alias("of")).agg(F.first(size).cast("long").alias("bytes"))
+    share = F.lit(0.0)
+    for row in texts.groupBy("quality").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes")).collect():  # one row per label
+        part = min(sample_rows / 2 / row["texts"], SAMPLE_BYTES / 2 / max(1, row["bytes"]))
+        share = F.when(F.col("quality") == row["quality"], part).otherwise(share)
+    chance = F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 11) / float(1 << 53)
+    rows = sorted((row["text"], row["quality"]) for row in labelled.where(chance < share).distinct().collect())
     return fit_attention([text for text, _ in rows], np.array([label for _, label in rows])) if rows else None
 
 
@@ -133,7 +145,7 @@ def score_quality(documents: DataFrame, model: AttentionModel | None, id_column:
 
 def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
     """Quality of every document; a fifth of the documents is held out from learning."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit_quality(documents.where(~held_out).join(labels, "doc_id").select("text", "quality"))
