@@ -8,8 +8,10 @@ all nodes above it do, and the most likely choice of that kind is taken.
 
 There are no labelled pages to learn from. Pages that mark their article with
 landmark elements serve as examples, and are also shown with the landmarks
-replaced by plain containers and with other common page parts added, so that
-the trees learn from shape and attributes as well.
+replaced by plain containers and with other common page parts added. Lists,
+tables, code, captions and the like are added both as part of the article and,
+built from the same elements, as menus, adverts or comments, so that the trees
+learn from shape, place and attributes and not from the element alone.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +29,15 @@ from pyspark.sql import functions as F
 
 #: Pages that are learned from, chosen by a hash of the page.
 SAMPLE_PAGES = 300
+#: Longer pages are not learned from, which bounds what the driver holds.
+SAMPLE_CHARS = 200_000
 BLOCKS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 SILENT = frozenset("head script style template noscript iframe svg canvas object select textarea button title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag on the left ends an open element on the right.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 CLOSES |= {tag: ("p",) for tag in BLOCKS - {"li", "dt", "dd", "tr", "td", "th", "html", "body", "tbody", "thead", "tfoot"}}
-GROUPS = (("article", "main"), ("nav", "menu"), ("header",), ("footer",), ("aside", "dialog"), ("form", "fieldset"), ("p", "pre", "blockquote"), ("h1", "h2", "h3", "h4", "h5", "h6"), ("ul", "ol", "li", "dl", "dt", "dd"), ("table", "tbody", "thead", "tfoot", "tr", "td", "th"))
+GROUPS = (("article", "main"), ("nav", "menu"), ("header",), ("footer",), ("aside", "dialog"), ("form", "fieldset"), ("p", "pre", "blockquote"), ("h1", "h2", "h3", "h4", "h5", "h6"), ("ul", "ol", "li", "dl", "dt", "dd"), ("table", "tbody", "thead", "tfoot", "tr", "td", "th"), ("figure", "figcaption"))
 #: Words in class, id or role that speak of boilerplate, by kind, and of content.
 ATTRIBUTE_WORDS = (
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tabs toc skip",
@@ -43,13 +48,21 @@ ATTRIBUTE_WORDS = (
     "footer header masthead topbar copyright legal colophon complementary",
     "article content main post entry story body text prose",
 )
+#: Words that ids add to those above without changing what they say.
+ID_WORDS = "area bar block bottom box container inner item left list main outer page right section site top wrapper"
+#: Page parts to learn from: a container and the elements that repeat in it.
+PARTS = (("ul", "li"), ("ol", "li"), ("dl", "dt dd"), ("table", "tr"), ("tr", "td td"), ("figure", "figcaption"), ("section", "h2 p"), ("section", "p"), ("div", "div"), ("div", "p"), ("div", "h3 ul"), ("blockquote", "p"), ("pre", ""))
 _WORDS = [frozenset(words.split()) for words in ATTRIBUTE_WORDS]
+_ID_WORDS = frozenset(ID_WORDS.split()).union(*_WORDS)
 _SPACES = re.compile(r"\s+")
 
 
 @dataclass
 class Node:
-    """A block element; ``parts`` has its own pieces of text and its child blocks in order."""
+    """A block element; ``parts`` has its own pieces of text and its child blocks in order.
+
+    ``content`` is known only of parts that were added to learn from.
+    """
 
     tag: str
     parent: Node | None
@@ -57,6 +70,20 @@ class Node:
     parts: list = field(default_factory=list)
     linked: int = 0
     tags: int = 0
+    content: bool | None = None
+
+
+def attribute_words(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Words of class and role, and of ids that name a page part.
+
+    An id that has any other word, or belongs to a heading, is taken for a
+    link target made from a title, such as ``search-results``.
+    """
+    said = {key: re.findall("[a-z]+", (value or "").lower()) for key, value in attrs if key in ("class", "id", "role")}
+    named = said.pop("id", [])
+    if tag in GROUPS[7] or any(word not in _ID_WORDS and word.removesuffix("s") not in _ID_WORDS for word in named):
+        named = []
+    return frozenset(named).union(*said.values())
 
 
 class PageParser(HTMLParser):
@@ -87,8 +114,7 @@ class PageParser(HTMLParser):
         self.silent += tag in SILENT or any(k == "hidden" for k, _ in attrs)
         self.links += tag == "a"
         if tag in BLOCKS:
-            said = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            node = Node(tag, self.at, frozenset(re.findall("[a-z]+", said)))
+            node = Node(tag, self.at, attribute_words(tag, attrs))
             self.at.parts.append(node)
             self.at = node
         elif tag in SILENT or any(k == "hidden" for k, _ in attrs):
@@ -246,6 +272,8 @@ def _labels(nodes: list[Node], landmarks: set[int]) -> np.ndarray:
         above = state.get(id(node.parent), 0)
         plain = above == 2 or bool(set(GROUPS[1] + GROUPS[3] + GROUPS[4] + GROUPS[5]) & {node.tag}) or any(node.words & words for words in _WORDS[:6])
         state[id(node)] = 2 if plain else 1 if above == 1 or id(node) in landmarks else 0
+        if node.content is not None:
+            state[id(node)] = 1 if node.content else 2
         out[i] = state[id(node)] == 1
     place = {id(node): i for i, node in enumerate(nodes)}
     for i in range(len(nodes) - 1, 0, -1):
@@ -254,22 +282,38 @@ def _labels(nodes: list[Node], landmarks: set[int]) -> np.ndarray:
     return out
 
 
+def _part(tag: str, parent: Node, text: str, linked: bool, pick: Random) -> Node:
+    """A page part of one to eight entries with pieces of the text, short or long alike."""
+    part, longest = Node(tag, parent), pick.choice((12, 60, 400))
+    entries = pick.choice([inside for outer, inside in PARTS if outer == tag != parent.tag] or [""]).split()
+    for inner in entries * pick.randint(1, 8 if len(entries) == 1 else 4):
+        part.parts.append(_part(inner, part, text, linked, pick))
+    if not entries:
+        start = pick.randrange(max(1, len(text) - longest))
+        part.parts.append(text[start : start + pick.randint(3, longest)])
+        part.linked, part.tags = len(part.parts[0]) * linked, int(linked)
+    return part
+
+
 def _variants(root: Node, number: int) -> None:
-    """Add a page part and hide the landmarks, in a manner that the number chooses."""
-    nodes = in_order(root)
-    spare = next((x for n in nodes for x in n.parts if isinstance(x, str) and len(x) > 40), "Some words about this.")
-    kind, tag = _WORDS[number % 6], ("div", "section", "div", "ul")[number % 4]
-    part = Node(tag, root, frozenset([sorted(kind)[number % len(kind)]]))
-    for i in range(1 + number % 5):
-        heading = tag != "ul" and i == 0 and number % 3 > 0
-        inner = Node("li" if tag == "ul" else "h2" if heading else ("p", "div")[number % 2], part)
-        inner.parts.append(spare[: 12 if heading else 20 + 60 * ((number + i) % 7)])
-        inner.linked = len(inner.parts[0]) * (number % 3 == 0)
-        part.parts.append(inner)
-    homes = [root] + [n for n in nodes if n.tag in GROUPS[0]]
-    home = homes[number % len(homes)]
-    part.parent = home
-    home.parts.insert(len(home.parts) if number % 2 else 0, part)
+    """Add page parts of either kind, in a manner that the number chooses.
+
+    Parts of the article have no attributes, or such as speak of content.
+    Others say what they are or, outside the article, consist of links.
+    """
+    pick, nodes = Random(number), in_order(root)
+    articles = [n for n in nodes if n.tag in GROUPS[0]]
+    text = max((x for n in nodes for x in n.parts if isinstance(x, str)), key=len, default="") or "Some words about this."
+    for _ in range(pick.randint(1, 5)):
+        content = bool(articles) and pick.random() < 0.6
+        home = pick.choice(articles if content else [root, *articles])
+        tag = pick.choice([outer for outer, _ in PARTS if outer != "tr"])
+        menu = not content and home is root and pick.random() < 0.3
+        part = _part(tag, home, text, menu or pick.random() < (0.1 if content else 0.4), pick)
+        part.content = content
+        if not menu and (not content or pick.random() < 0.2):
+            part.words = frozenset([pick.choice(sorted(_WORDS[6] if content else _WORDS[pick.randrange(6)]))])
+        home.parts.insert(pick.randint(0, len(home.parts)), part)
 
 
 def fit_pages(pages: list[str]) -> BoostedTrees:
@@ -318,8 +362,15 @@ def extract_text(pages: DataFrame, model: BoostedTrees, columns: tuple[str, ...]
     return rows.mapInArrow(extract, f"{kinds}text string")
 
 
+def sample_pages(pages: DataFrame, html_column: str = "html") -> list[str]:
+    """Up to ``SAMPLE_PAGES`` different pages with the lowest hashes; only hashes are sorted, and copies count once."""
+    pages = pages.select(F.col(html_column).alias("html")).where(F.length("html") <= SAMPLE_CHARS).withColumn("hash", F.xxhash64("html"))
+    chosen = F.broadcast(pages.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES))
+    found = pages.join(chosen, "hash").groupBy("hash").agg(F.min("html").alias("html")).collect()
+    return [row["html"] for row in sorted(found, key=lambda row: row["hash"])]
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page and its length in code points."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
-    sample = pages.where("html IS NOT NULL").select("html").distinct().orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
-    return extract_text(pages, fit_pages([row["html"] for row in sample])).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_text(pages, fit_pages(sample_pages(pages))).withColumn("n_chars", F.length("text").cast("long"))
