@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 300
 #: Longer pages are not learned from, which bounds what the driver holds.
 SAMPLE_CHARS = 200_000
+#: Pages whose trees of elements a task holds at a time.
+PAGES_AT_ONCE = 32
 BLOCKS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 SILENT = frozenset("head script style template noscript iframe svg canvas object select textarea button title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -341,6 +343,14 @@ def fit_pages(pages: list[str]) -> BoostedTrees:
     return fit_trees(np.concatenate(rows), np.concatenate(labels))
 
 
+def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
+    """The main text of each page; the trees judge the nodes of all pages in one go."""
+    trees = [in_order(parse_page(html)) for html in pages]
+    margins = model.margin(np.concatenate([node_features(nodes) for nodes in trees]))
+    margins = np.split(margins, np.cumsum([len(nodes) for nodes in trees])[:-1])
+    return [page_text(nodes, choose_nodes(nodes, margin)) for nodes, margin in zip(trees, margins, strict=True)]
+
+
 def extract_text(pages: DataFrame, model: BoostedTrees, columns: tuple[str, ...] = ("page_id", "url"), html_column: str = "html") -> DataFrame:
     """The given columns and ``text``, the main text of the whole page.
 
@@ -352,9 +362,8 @@ def extract_text(pages: DataFrame, model: BoostedTrees, columns: tuple[str, ...]
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html in batch.column(0):
-                nodes = in_order(parse_page(html.as_py()))
-                texts.append(page_text(nodes, choose_nodes(nodes, shared.value.margin(node_features(nodes)))))
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                texts += main_texts(batch.column(0).slice(start, PAGES_AT_ONCE).to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], [*columns, "text"])
 
     rows = pages.select(F.col(html_column).alias("_html"), *columns)

@@ -36,11 +36,7 @@ def expected(number: int, inside: list[str]) -> str:
 def read():
     model = html_text.fit_pages([page(n) for n in range(150)])
 
-    def main_text(html: str) -> str:
-        nodes = html_text.in_order(html_text.parse_page(html))
-        return html_text.page_text(nodes, html_text.choose_nodes(nodes, model.margin(html_text.node_features(nodes))))
-
-    return main_text
+    return lambda html: html_text.main_texts([html], model)[0]
 
 
 @pytest.mark.parametrize("kind", PARTS)
