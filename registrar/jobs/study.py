@@ -5,14 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar.operators import stats
-from registrar.sources.study import read_study_table
-from registrar.sources.tables import table_path
+from registrar.plans.runs import RunFolder, job_store, run_id_for
+from registrar.sources.scratch import delete_tables, tables_made, written_once
+from registrar.sources.study import STUDY_COLUMNS, read_study_files, read_study_table
+from registrar.sources.tables import files_state, table_path
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.clean_performance(read_study_table(spark, table_path(tables_dir, "performance")))
 
 
+def land_study_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Land a folder of survey files in CSV as the tables ``performance`` and ``unreadable_lines``.
+
+    The first has every line that fits its file's header, all columns text; the
+    second has the text and file name of the others. Both are published
+    together, and landing unchanged files again finds them.
+    """
+    run = RunFolder(spark, job_store(spark, folder, "land_study_files"), run_id_for(files_state(spark, folder)))
+    with tables_made() as made:
+        lines = written_once(read_study_files(spark, folder), "study-lines")
+    landed = run.publish({
+        "performance": lines.where("line IS NULL").select(*STUDY_COLUMNS),
+        "unreadable_lines": lines.where("line IS NOT NULL").select("source_file", "line"),
+    })
+    delete_tables(spark, made)
+    return landed
+
+
 def clean_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir)
 

@@ -306,15 +306,20 @@ def gender_ttest(clean: DataFrame) -> DataFrame:
     return out.withColumn("p", t_two_sided_p(F.col("t"), F.col("df")))
 
 
-def institution_gender_ttests(clean: DataFrame) -> DataFrame:
-    """Welch t-test of Female against Male mean CGPA within each institution."""
-    scored = clean.where(F.col("cgpa").isNotNull() & F.col("gender").isin(FEMALE, MALE))
-    m = scored.groupBy("institution").agg(*_two_group_moments(scored)).where((F.col("n1") >= 2) & (F.col("n2") >= 2))
+def gender_welch_tests(scored: DataFrame, by: Column | str) -> DataFrame:
+    """Welch t-test of Female against Male mean scores within each group; t, df and p are NULL where it has no answer."""
+    scored = scored.where(F.col("cgpa").isNotNull() & F.col("gender").isin(FEMALE, MALE))
+    m = scored.groupBy(by).agg(*_two_group_moments(scored))
     t, df = _welch(*(F.col(c) for c in ("n1", "n2", "mean1", "mean2", "_v1", "_v2")))
-    out = m.select("institution", "n1", "n2", "mean1", "mean2", t.alias("t"), df.alias("df"))
+    out = m.select(m.columns[0], "n1", "n2", "mean1", "mean2", t.alias("t"), df.alias("df"))
     return out.withColumn("p", t_two_sided_p(F.col("t"), F.col("df")))
 
 
+def institution_gender_ttests(clean: DataFrame) -> DataFrame:
+    """Welch t-test of Female against Male mean CGPA within each institution."""
+    return gender_welch_tests(clean, "institution").where((F.col("n1") >= 2) & (F.col("n2") >= 2))
+
+
 def normality_check(clean: DataFrame) -> DataFrame:
     """Jarque-Bera statistic per gender from population moments; p = exp(-JB/2)."""
     counts = score_counts(clean, "gender")

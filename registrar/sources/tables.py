@@ -21,10 +21,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def tables_state(spark: SparkSession, root: str, *names: str) -> str:
     """A digest of the paths, sizes and times of the tables' files: saved results of other contents are not taken up."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, n) for n in names])
+    return f"{root}|{files_state(spark, *[table_path(root, n) for n in names])}"
+
+
+def files_state(spark: SparkSession, *paths: str) -> str:
+    """The same for any files and folders."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     count, digest = files.agg(F.count("*"), F.sum(each)).first()
-    return f"{root}|{count}|{digest}"
+    return f"{count}|{digest}"
 
 
 #: Options under which text comes back from CSV files exactly as it was: quotes are doubled, and NULL is \\N, unlike ''.
