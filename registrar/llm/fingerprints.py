@@ -9,7 +9,9 @@ share many of these hashes. Narrow subsets tell long texts apart, wide ones
 short texts.
 
 Everything is Spark SQL: terms are hashed to a fixed number of slots, so the
-lexicon is a bitmap of constant size whatever the corpus.
+lexicon is a bitmap of constant size whatever the corpus. Terms themselves are
+counted, not slots, as the many rare terms of long texts would fill every slot;
+a slot leaves the lexicon if one of its terms is common.
 """
 
 from __future__ import annotations
@@ -28,20 +30,28 @@ SUBSETS, WIDTHS = 16, 6
 SPACE = r"[\x20\x09-\x0D]+"
 
 
+def _hashes(text: Column) -> Column:
+    """Distinct hashes of the text's lower-case words."""
+    return F.array_distinct(F.transform(F.split(F.lower(text), SPACE), lambda word: F.xxhash64(word)))
+
+
+def _slot(term: Column) -> Column:
+    return F.shiftrightunsigned(term, 64 - SLOT_BITS).cast("int")
+
+
 def _terms(text: Column) -> Column:
     """Distinct slots of the text's lower-case words."""
-    words = F.split(F.lower(text), SPACE)
-    return F.array_distinct(F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - SLOT_BITS).cast("int")))
+    return F.array_distinct(F.transform(F.split(F.lower(text), SPACE), lambda word: _slot(F.xxhash64(word))))
 
 
 def lexicon(texts: DataFrame, max_share: float = MAX_DOCUMENT_SHARE) -> Column:
-    """The slots within the band over all distinct texts, as a constant array of 2^18 bits in 64-bit integers."""
+    """The slots of terms within the band over all distinct texts, as a constant array of 2^18 bits in 64-bit integers."""
     distinct = written_once(texts.groupBy(F.xxhash64("text").alias("_of")).agg(F.count("*").alias("_times")), "distinct-texts")
     copied = sent_whole_if_small(distinct.where("_times > 1"))
     # Each of n copies counts 1/n, so no text has to be moved to its copies; rounding gives back the whole number.
     parts = texts.join(copied, F.xxhash64("text") == F.col("_of"), "left").select("text", (1 / F.coalesce("_times", F.lit(1))).alias("part"))
-    counts = parts.select(F.explode(_terms(F.col("text"))).alias("slot"), "part").groupBy("slot").agg(F.round(F.sum("part")).alias("count"))
-    common = counts.where(F.col("count") > max(1.0, max_share * distinct.count()))
+    counts = parts.select(F.explode(_hashes(F.col("text"))).alias("term"), "part").groupBy("term").agg(F.round(F.sum("part")).alias("count"))
+    common = counts.where(F.col("count") > max(1.0, max_share * distinct.count())).withColumn("slot", _slot(F.col("term")))
     packed = common.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits"))
     found = {row["place"]: row["bits"] for row in packed.collect()}  # at most 4096 rows
     kept = [~found.get(i, 0) for i in range(1 << (SLOT_BITS - 6))]
