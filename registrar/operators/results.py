@@ -45,6 +45,19 @@ def student_cgpa(registrations: DataFrame, students: DataFrame, bands: tuple[tup
     )
 
 
+def final_averages(registrations: DataFrame, bands: tuple[tuple[int, int], ...] = GRADE_POINTS) -> DataFrame:
+    """Last cumulative average of each student who has one, to two decimals, and the highest level of any registration.
+
+    Results count as in ``student_cgpa``. Halves are rounded up from the exact
+    fraction, in whole numbers.
+    """
+    value = F.when(is_numeric_result("result") & (F.col("course_units") > 0), F.col("result").try_cast("double"))
+    units = F.when(value <= HIGHEST_RESULT, F.col("course_units"))
+    sums = registrations.groupBy("student_id_fk").agg(F.max("level_id_fk").alias("level"), F.sum(units).alias("_units"), F.sum(units * grade_points(value, bands)).alias("_points"))
+    hundredths = F.expr("(200 * _points + _units) DIV (2 * _units)")
+    return sums.where("_units IS NOT NULL").select("student_id_fk", "level", (hundredths / 100).alias("cgpa"))
+
+
 def gender_results_by_session(registrations: DataFrame, students: DataFrame) -> DataFrame:
     """Mean results of women and men in each session, their gap and its Welch test.
 
