@@ -11,6 +11,7 @@ from registrar.operators.stats import gender_welch_tests
 #: Lowest result of each grade and its points on the five-point scale; lower results have none.
 GRADE_POINTS = ((70, 5), (60, 4), (50, 3), (45, 2), (40, 1))
 HIGHEST_RESULT = 100
+PASS_MARK = 40
 
 
 def grade_points(result: Column, bands: tuple[tuple[int, int], ...] = GRADE_POINTS) -> Column:
@@ -70,6 +71,54 @@ def gender_results_by_session(registrations: DataFrame, students: DataFrame) ->
     return tests.select("session_id_fk", "n1", "n2", "mean1", "mean2", (F.col("mean1") - F.col("mean2")).alias("gap"), "t", "df", "p")
 
 
+def _counted_result() -> Column:
+    """The result as a number where it is a whole number up to 100, else NULL."""
+    value = F.when(is_numeric_result("result"), F.col("result").try_cast("double"))
+    return F.when(value <= HIGHEST_RESULT, value.cast("int"))
+
+
+def outstanding_courses(registrations: DataFrame, students: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
+    """Courses that a student has failed and not passed in any session.
+
+    ``status`` and ``course_code`` are those of the last failed attempt, as an
+    elective need not be taken again. ``retaking`` tells that the student has
+    registered since and has no result yet.
+    """
+    rows = registrations.withColumn("_result", _counted_result())
+    attempt = F.when(F.col("_result").isNotNull(), F.struct("session_id_fk", "course_code", "status"))
+    pairs = rows.groupBy("student_id_fk", "course_id_fk").agg(
+        F.count("_result").alias("attempts"), F.max("_result").alias("best_result"), F.max(attempt).alias("_last"), F.max("session_id_fk").alias("_latest")
+    )
+    failed = pairs.where(F.col("best_result") < pass_mark)
+    named = failed.join(students.select(F.col("_id").alias("student_id_fk"), "matricno"), "student_id_fk", "left")
+    return named.select(
+        "student_id_fk",
+        "matricno",
+        "course_id_fk",
+        F.col("_last.course_code").alias("course_code"),
+        F.col("_last.status").alias("status"),
+        "attempts",
+        "best_result",
+        F.col("_last.session_id_fk").cast("long").alias("last_attempt"),
+        (F.col("_latest") > F.col("_last.session_id_fk")).alias("retaking"),
+    )
+
+
+def course_pass_rates(registrations: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
+    """How a course went in each session with results, and the change of its pass rate since the last such session."""
+    rows = registrations.withColumn("_result", _counted_result())
+    counts = rows.groupBy("course_id_fk", F.col("session_id_fk").cast("long").alias("session_id_fk")).agg(
+        F.count("*").alias("registered"),
+        F.count("_result").alias("examined"),
+        F.count_if(F.col("_result") >= pass_mark).alias("passed"),
+        F.avg("_result").alias("mean_result"),
+        F.stddev_samp("_result").alias("sd_result"),
+    )
+    rates = counts.where("examined > 0").withColumn("pass_rate", F.col("passed") / F.col("examined"))
+    before = F.lag("pass_rate").over(Window.partitionBy("course_id_fk").orderBy("session_id_fk"))
+    return rates.withColumn("change", F.col("pass_rate") - before)
+
+
 def cohort_progression(enrolments: DataFrame) -> DataFrame:
     """For each entry cohort and later session: students enrolled, moved up, repeating, and gone for good.
 
@@ -148,3 +197,27 @@ SELECT cohort, t AS session_id_fk, COUNT(*) AS cohort_size, COUNT(*) FILTER (her
        COUNT(*) FILTER (last < t) AS gone
 FROM x GROUP BY cohort, t
 """
+
+# Reference SQL (DuckDB): failed attempts without a pass anywhere.
+OUTSTANDING_COURSES_SQL = """
+WITH a AS (SELECT * REPLACE (CAST(result AS DOUBLE) AS result) FROM registrations WHERE regexp_full_match(result, '[0-9]+')),
+f AS (SELECT * FROM a WHERE result <= 100 AND NOT EXISTS (
+        SELECT 1 FROM a p WHERE p.student_id_fk = a.student_id_fk AND p.course_id_fk = a.course_id_fk AND p.result BETWEEN 40 AND 100)),
+g AS (SELECT student_id_fk AS s, course_id_fk AS c, COUNT(*) AS attempts, CAST(MAX(result) AS INTEGER) AS best, MAX(session_id_fk) AS last,
+             ARG_MAX({'course_code': course_code, 'status': status}, session_id_fk) AS x FROM f GROUP BY ALL)
+SELECT s AS student_id_fk, (SELECT ANY_VALUE(matricno) FROM students WHERE _id = s) AS matricno, c AS course_id_fk,
+       x.course_code, x.status,
+       attempts, best AS best_result, last AS last_attempt,
+       EXISTS (SELECT 1 FROM registrations WHERE student_id_fk = s AND course_id_fk = c AND session_id_fk > last) AS retaking
+FROM g
+"""
+
+# Reference SQL (DuckDB): each session of a course against the one before it with results.
+COURSE_PASS_RATES_SQL = """
+WITH r AS (SELECT course_id_fk AS c, session_id_fk AS t, CASE WHEN regexp_full_match(result, '[0-9]+') THEN CAST(result AS DOUBLE) END AS v FROM registrations),
+g AS (SELECT c, t, COUNT(*) AS registered, COUNT(*) FILTER (v <= 100) AS examined, COUNT(*) FILTER (v BETWEEN 40 AND 100) AS passed,
+             AVG(v) FILTER (v <= 100) AS mean_result, STDDEV_SAMP(v) FILTER (v <= 100) AS sd_result FROM r GROUP BY c, t HAVING examined > 0)
+SELECT c AS course_id_fk, t AS session_id_fk, registered, examined, passed, mean_result, sd_result, passed / examined AS pass_rate,
+       passed / examined - (SELECT ARG_MAX(b.passed / b.examined, b.t) FROM g b WHERE b.c = g.c AND b.t < g.t) AS change
+FROM g
+"""

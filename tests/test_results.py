@@ -9,6 +9,8 @@ from tests.compare import assert_same, duckdb_rows
 CASES = {
     "student_cgpa": (results.STUDENT_CGPA_SQL, ["registrations", "students"]),
     "gender_results_by_session": (results.GENDER_RESULTS_BY_SESSION_SQL, ["registrations", "students"]),
+    "outstanding_courses": (results.OUTSTANDING_COURSES_SQL, ["registrations", "students"]),
+    "course_pass_rates": (results.COURSE_PASS_RATES_SQL, ["registrations"]),
     "cohort_progression": (results.COHORT_PROGRESSION_SQL, ["enrolments"]),
 }
 
@@ -48,3 +50,14 @@ def test_a_student_who_returns_is_not_gone(spark):
         (1, 4, 3, 0, 0.0, 0, 0, 3),
         (4, 4, 1, 1, 1.0, 0, 0, 0),
     }
+
+
+def test_a_course_is_outstanding_until_it_is_passed(spark):
+    marks = [(1, 7, 4, "39"), (1, 7, 5, "40"), (2, 7, 4, "12"), (2, 7, 5, "101"), (3, 7, 4, "30"), (3, 7, 5, "25"), (4, 7, 4, None), (5, 7, 4, "070"), (5, 7, 5, "8"), (6, 7, 5, "0")]
+    registrations = spark.createDataFrame([(*m, f"ABC {m[2]}", "C") for m in marks], "student_id_fk long, course_id_fk long, session_id_fk long, result string, course_code string, status string")
+    students = spark.createDataFrame([(2, "m2"), (3, "m3")], "_id long, matricno string")
+    found = {tuple(r) for r in results.outstanding_courses(registrations, students).collect()}
+    assert found == {(2, "m2", 7, "ABC 4", "C", 1, 12, 4, True), (3, "m3", 7, "ABC 5", "C", 2, 30, 5, False), (6, None, 7, "ABC 5", "C", 1, 0, 5, False)}
+    rates = {r["session_id_fk"]: r for r in results.course_pass_rates(registrations).collect()}
+    assert [(r["registered"], r["examined"], r["passed"]) for r in (rates[4], rates[5])] == [(5, 4, 1), (5, 4, 1)]
+    assert (rates[4]["change"], rates[5]["change"]) == (None, 0.0)
