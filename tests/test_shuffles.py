@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from registrar.jobs.registration import build_run
 from registrar.operators import registrations as regs
+from registrar.operators.ordering import drop_copies
 
 
 def test_candidates_are_not_shuffled_to_find_their_own_row(spark, sf001, capsys):
@@ -22,3 +23,15 @@ def test_candidates_are_not_shuffled_to_find_their_own_row(spark, sf001, capsys)
     assert "hashpartitioning(key#" in plan
     assert "hashpartitioning(row_seq#" not in plan and ", row_seq#" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
     assert not {"full_name", "surname", "course_title", "student_department", "source_file"} & set(candidates.columns)
+
+
+def test_neighbouring_lines_stay_together_when_copies_are_dropped(spark):
+    once = spark.range(8 * 1024).select(F.col("id").alias("row_seq"), F.concat(F.lit("N"), F.col("id")).alias("student_number"))
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kept = drop_copies(once.unionByName(once)).select("row_seq", F.spark_partition_id().alias("part"))
+        blocks = kept.groupBy(F.shiftright("row_seq", 10).alias("block")).agg(F.count("*").alias("n"), F.count_distinct("part").alias("parts"))
+        assert sorted((r["block"], r["n"], r["parts"]) for r in blocks.collect()) == [(b, 1024, 1) for b in range(8)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
