@@ -104,6 +104,13 @@ def fit_attention(texts: list[str], labels: np.ndarray, width: int = 16, steps:
     return model
 
 
+def _with_draws(documents: DataFrame) -> DataFrame:
+    """Add what the sample is drawn by: a hash of the text, its bytes and its chance, so that counting moves no text."""
+    documents = documents.withColumn("text", F.coalesce("text", F.lit("")))
+    chance = F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 11) / float(1 << 53)
+    return documents.select("*", F.xxhash64("text").alias("_of"), F.octet_length("text").alias("_bytes"), chance.alias("_chance"))
+
+
 def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AttentionModel | None:
     """Learn from ``text`` and ``quality`` (0 or 1); rows without a label are ignored. None if no row has one.
 
@@ -111,15 +118,16 @@ def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Attentio
     copies crowd nothing out. The driver receives some ``SAMPLE_BYTES`` at most,
     and texts of over a hundredth of that are not learned from.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
-    labelled = labelled.where("quality IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), F.col("quality").cast("double").alias("quality")).where(size <= SAMPLE_BYTES // 100)
-    texts = labelled.groupBy("quality", F.xxhash64("text").alias("of")).agg(F.first(size).cast("long").alias("bytes"))
-    share = F.lit(0.0)
+    labelled = labelled if "_chance" in labelled.columns else _with_draws(labelled)
+    labelled = labelled.where("quality IS NOT NULL").withColumn("quality", F.col("quality").cast("double")).where(F.col("_bytes") <= SAMPLE_BYTES // 100)
+    texts = labelled.groupBy("quality", "_of").agg(F.first("_bytes").cast("long").alias("bytes"))
+    share, most = F.lit(0.0), 0.0
     for row in texts.groupBy("quality").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes")).collect():  # one row per label
         part = min(sample_rows / 2 / row["texts"], SAMPLE_BYTES / 2 / max(1, row["bytes"]))
-        share = F.when(F.col("quality") == row["quality"], part).otherwise(share)
-    chance = F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 11) / float(1 << 53)
-    rows = sorted((row["text"], row["quality"]) for row in labelled.where(chance < share).distinct().collect())
+        share, most = F.when(F.col("quality") == row["quality"], part).otherwise(share), max(most, part)
+    # The first condition needs no label, so other texts are left out before they are joined with theirs.
+    drawn = labelled.where(F.col("_chance") < most).where(F.col("_chance") < share)
+    rows = sorted((row["text"], row["quality"]) for row in drawn.select("text", "quality").distinct().collect())
     return fit_attention([text for text, _ in rows], np.array([label for _, label in rows])) if rows else None
 
 
@@ -148,5 +156,5 @@ def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = fit_quality(documents.where(~held_out).join(labels, "doc_id").select("text", "quality"))
+    model = fit_quality(_with_draws(documents.where(~held_out)).join(labels, "doc_id"))
     return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -42,3 +42,14 @@ def test_documents_held_out_are_not_learned_from(spark, tmp_path, monkeypatch, r
     assert bool(held_out) == bool(rows) == bool(learned)
     right = [(r["score"] >= 0.5) == texts[r["doc_id"]][1] for r in found if r["held_out"]]
     assert sum(right) >= 0.9 * len(right)
+
+
+def test_draws_made_before_the_labels_are_joined_give_the_same_model(spark):
+    from registrar.llm import quality
+
+    # Made-up texts and labels; one text is NULL.
+    texts = spark.createDataFrame([(i, None if i == 7 else f"text {i} " * (i % 5 + 1)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
+    before = quality.fit_quality(quality._with_draws(texts).join(labels, "doc_id"), 20)
+    after = quality.fit_quality(texts.join(labels, "doc_id").select("text", "quality"), 20)
+    assert all((before.weights[k] == after.weights[k]).all() for k in after.weights)
