@@ -34,8 +34,8 @@ _SPACE = "\x09-\x0d\x20\x85\xa0  -     　"
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Words with at most a space before them that are one piece under the pattern, as most are.
 _LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-#: Entries that a worker remembers, of words and of neighbouring tokens, before it starts anew.
-CACHE_SIZE = 150_000
+#: Entries that a worker remembers, of words and of neighbouring tokens, before it starts anew; words stay for one more turn.
+CACHE_SIZE = 200_000
 #: Bytes of output that a task gathers before it hands them on.
 BATCH_BYTES = 8 << 20
 
@@ -45,6 +45,8 @@ class BytePairCoder(dict):
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
+        #: Words of the turn before. Those still in use come back from here, so frequent words are encoded once.
+        self.older: dict[str, bytes] = {}
         self.ranks = ranks
         self.entries = {rank: entry for entry, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
@@ -153,15 +155,18 @@ class BytePairCoder(dict):
         return tokens
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > CACHE_SIZE:
-            self.clear()
-        pieces = (word,) if _LETTERS.fullmatch(word) else self.pattern.findall(word)
-        if len(pieces) > 1:
-            packed = b"".join(map(self.__getitem__, pieces))
-        else:
-            ids = self.encode_piece(word.encode())
-            packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(word)
+        if packed is None:
+            pieces = (word,) if _LETTERS.fullmatch(word) else self.pattern.findall(word)
+            if len(pieces) > 1:
+                packed = b"".join(map(self.__getitem__, pieces))
+            else:
+                ids = self.encode_piece(word.encode())
+                packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) < 100:
+            if len(self) >= CACHE_SIZE:
+                self.older = dict(self)
+                self.clear()
             self[word] = packed
         return packed
 
