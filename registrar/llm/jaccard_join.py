@@ -37,6 +37,10 @@ CUT_FROM = 150
 CELL_SHINGLES = 2_000_000
 #: Pivots of a large cell in each round.
 PIVOTS = 64
+#: Turns in which parts are counted, each a share of the hashes, so that a task holds few at a time.
+TURNS = 4
+#: Hashes that a task gathers, 2 MB, before it hands them on.
+BATCH_HASHES = 1 << 18
 
 
 @functools.cache
@@ -146,30 +150,43 @@ def _set_id(shingles: np.ndarray) -> int:
 def _hashed(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``id, n_shingles, node, cuts``: equal sets have the same node, NULL without words; cuts stand once a task for each node."""
 
+    kind = pa.list_(pa.struct([("cut", pa.int64()), ("budget", pa.int64()), ("parts", pa.list_(pa.int64()))]))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, nodes, cuts = [], [], []
-            for text in batch.column(1):
+            start, held, sizes, nodes, cuts = 0, 0, [], [], []
+            for i, text in enumerate(batch.column(1)):
                 shingles = shingle_set(text.as_py(), words)
                 node = _set_id(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
                 nodes.append(node)
                 new = node is not None and node not in seen
-                cuts.append([{"cut": node + i, "budget": budget, "parts": parts.view(np.int64)} for i, (budget, parts) in enumerate(set_parts(shingles, percent))] if new else None)
+                cuts.append([{"cut": node + n, "budget": budget, "parts": parts.view(np.int64)} for n, (budget, parts) in enumerate(set_parts(shingles, percent))] if new else None)
+                held += len(shingles) if new else 0
                 seen.add(node)
-            kind = pa.list_(pa.struct([("cut", pa.int64()), ("budget", pa.int64()), ("parts", pa.list_(pa.int64()))]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(cuts, kind)], ["id", "n_shingles", "node", "cuts"])
+                if held > BATCH_HASHES or i + 1 == batch.num_rows:
+                    ids = batch.column(0).slice(start, i + 1 - start)
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(cuts, kind)], ["id", "n_shingles", "node", "cuts"])
+                    start, held, sizes, nodes, cuts = i + 1, 0, [], [], []
 
     return texts.mapInArrow(cut, "id long, n_shingles long, node long, cuts array<struct<cut: long, budget: long, parts: array<long>>>")
 
 
+def _own_parts(cuts: DataFrame) -> DataFrame:
+    """``cut, own``: how many parts no other cut has; cuts without any are left out."""
+    counted = []
+    for turn in range(TURNS):
+        parts = cuts.select("cut", F.explode("parts").alias("part")).where(F.pmod("part", F.lit(TURNS)) == turn)
+        users = parts.groupBy("part").agg(F.min("cut").alias("cut"), F.max("cut").alias("last"))
+        counted.append(written_once(users.where("cut = last").groupBy("cut").agg(F.count("*").alias("own")), "own-parts"))
+    return functools.reduce(DataFrame.unionByName, counted).groupBy("cut").agg(F.sum("own").alias("own"))
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     """``node, component`` for the sets that may have a near one; sets of different components are not near."""
     cuts = rows.where("cuts IS NOT NULL").select(F.inline("cuts"))
-    users = cuts.select("cut", F.explode("parts").alias("part")).groupBy("part").agg(F.min("cut").alias("cut"), F.max("cut").alias("last"))
-    own = users.where("cut = last").groupBy("cut").agg(F.count("*").alias("own"))
-    open_cuts = cuts.select("cut", "budget").join(own, "cut", "left").where("own IS NULL OR own <= budget")
+    open_cuts = cuts.select("cut", "budget").join(_own_parts(cuts), "cut", "left").where("own IS NULL OR own <= budget")
     open_cuts = written_once(open_cuts.select("cut").distinct(), "open-sets")
     parts = cuts.join(sent_whole_if_small(open_cuts), "cut", "left_semi").dropDuplicates(["cut"])
     parts = written_once(parts.select("cut", "budget", F.size("parts").alias("size"), F.explode("parts").alias("part")), "open-parts")
@@ -243,10 +260,16 @@ def jaccard_components(
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py(), words) for text in batch.column(2)]
-            same = [len(x) > 0 and _set_id(x) == member for x, member in zip(found, batch.column(1).to_pylist(), strict=True)]  # an id may have several texts
-            packed = pa.array([x.tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["cell", "member", "shingles"]).filter(pa.array(same, pa.bool_()))
+            start, held, packed, same = 0, 0, [], []
+            for i, (member, text) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2), strict=True)):
+                shingles = shingle_set(text.as_py(), words)
+                same.append(len(shingles) > 0 and _set_id(shingles) == member)  # an id may have several texts
+                packed.append(shingles.tobytes() if same[-1] else None)
+                held += len(shingles)
+                if held > BATCH_HASHES or i + 1 == batch.num_rows:
+                    cells, members = (batch.column(c).slice(start, i + 1 - start) for c in (0, 1))
+                    yield pa.RecordBatch.from_arrays([cells, members, pa.array(packed, pa.binary())], ["cell", "member", "shingles"]).filter(pa.array(same, pa.bool_()))
+                    start, held, packed, same = i + 1, 0, [], []
 
     def join(cell: pa.Table) -> pa.Table:
         members, first = np.unique(cell["member"].to_numpy(), return_index=True)
