@@ -7,6 +7,19 @@ from registrar.operators import registrations as regs
 from registrar.operators.ordering import drop_copies
 
 
+def _plan(df, capsys):
+    """The plan as with tables too large to broadcast."""
+    conf = df.sparkSession.conf
+    threshold = conf.get("spark.sql.autoBroadcastJoinThreshold")
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out
+    finally:
+        conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_candidates_are_not_shuffled_to_find_their_own_row(spark, sf001, capsys):
     run = build_run(spark, sf001)
     tables = (run.staged, run.students_next, run.t.departments, run.courses_next, run.t.registrations)
@@ -35,3 +48,19 @@ def test_neighbouring_lines_stay_together_when_copies_are_dropped(spark):
         assert sorted((r["block"], r["n"], r["parts"]) for r in blocks.collect()) == [(b, 1024, 1) for b in range(8)]
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+
+
+def test_students_bring_their_stored_keys_to_the_course_rows(spark, capsys):
+    staged = spark.createDataFrame(
+        [(n, matric, course, "CSC 101", 1, 1, "C", 16, None, "3") for n, matric, course in [(1, "N1", 7), (2, "N1", 8), (3, "N2", 7), (4, "N9", 7), (5, "N3", 7)]],
+        "row_seq long, matric_no string, course_id long, course_code string, level_id int, semester_id int, course_status string, "
+        "result_session_id int, course_department string, course_unit string",
+    )
+    students = spark.createDataFrame([("N1", 1, 5), ("N2", 11, 5), ("N3", 3, 5)], "matricno string, _id long, department_id_fk long")
+    departments = spark.createDataFrame([(5, "Physics", 2)], "id long, title string, faculty_id_fk long")
+    courses = spark.createDataFrame([(7, "CSC 101", 3, 5)], "_id long, code string, unit int, dept_id_fk long")
+    stored = spark.createDataFrame([("1:7:16",), ("1:7:16",), ("1:8:15",), ("11:8:16",), ("None:7:16",), ("3:7:16",)], "key string")
+    candidates = regs.registration_candidates(staged, students, departments, courses, stored, 16)
+    got = {r["row_seq"]: (r["key"], r["_stored"]) for r in candidates.collect()}
+    assert got == {1: ("1:7:16", True), 2: ("1:8:16", False), 3: ("11:7:16", False), 4: (None, False), 5: ("3:7:16", True)}
+    assert "hashpartitioning(key#" not in _plan(candidates, capsys)
