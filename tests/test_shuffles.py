@@ -64,3 +64,13 @@ def test_students_bring_their_stored_keys_to_the_course_rows(spark, capsys):
     got = {r["row_seq"]: (r["key"], r["_stored"]) for r in candidates.collect()}
     assert got == {1: ("1:7:16", True), 2: ("1:8:16", False), 3: ("11:7:16", False), 4: (None, False), 5: ("3:7:16", True)}
     assert "hashpartitioning(key#" not in _plan(candidates, capsys)
+
+
+def test_dropped_rows_are_found_without_a_join(spark, capsys):
+    candidates = spark.createDataFrame(
+        [(1, "a", None, False), (2, "a", None, False), (3, "b", None, True), (4, "a", "missing_essential_data", False), (5, "a", None, False), (6, None, "student_not_found", False)],
+        "row_seq long, key string, reason string, _stored boolean",
+    )
+    dropped = regs.silent_duplicate_registrations(candidates)
+    assert sorted(map(tuple, dropped.collect())) == [(2, "a", "batch"), (3, "b", "stored"), (5, "a", "batch")]
+    assert "Join" not in _plan(dropped, capsys)
