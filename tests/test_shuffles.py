@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from registrar.jobs.registration import build_run
 from registrar.operators import registrations as regs
 from registrar.operators.ordering import drop_copies
+from registrar.operators.staging import registration_batch
 
 
 def _plan(df, capsys):
@@ -74,3 +75,13 @@ def test_dropped_rows_are_found_without_a_join(spark, capsys):
     dropped = regs.silent_duplicate_registrations(candidates)
     assert sorted(map(tuple, dropped.collect())) == [(2, "a", "batch"), (3, "b", "stored"), (5, "a", "batch")]
     assert "Join" not in _plan(dropped, capsys)
+
+
+def test_landing_times_stay_behind_when_copies_are_dropped(spark):
+    lines = spark.createDataFrame(
+        [(1, "f", 16, "2027-01-01", "2027-01-02", "N1"), (1, "f", 16, "2027-01-01", "2027-01-03", "N1"), (2, "f", 15, None, None, "N1")],
+        "row_seq long, source_file string, run_session int, exported_ts string, landed_ts string, student_number string",
+    )
+    batch = registration_batch(lines, 16)
+    assert [tuple(r) for r in batch.select("row_seq", "student_number").collect()] == [(1, "N1")]
+    assert not {"run_session", "exported_ts", "landed_ts"} & set(batch.columns)
