@@ -6,6 +6,7 @@ from registrar.jobs.registration import build_run
 from registrar.operators import registrations as regs
 from registrar.operators.ordering import drop_copies
 from registrar.operators.staging import registration_batch
+from registrar.plans.registration_import import RegistrationRun, StoredTables
 
 
 def _plan(df, capsys):
@@ -85,3 +86,10 @@ def test_landing_times_stay_behind_when_copies_are_dropped(spark):
     batch = registration_batch(lines, 16)
     assert [tuple(r) for r in batch.select("row_seq", "student_number").collect()] == [(1, "N1")]
     assert not {"run_session", "exported_ts", "landed_ts"} & set(batch.columns)
+
+
+def test_stored_students_are_reduced_once_for_all_steps(spark, sf001):
+    kept = []
+    run = RegistrationRun(spark.range(0), StoredTables.load(spark, sf001), keep=lambda name, df: kept.append(name) or df)
+    assert run.students_stored is run.students_stored
+    assert kept == ["students_stored"]
