@@ -2,11 +2,14 @@
 
 from pyspark.sql import functions as F
 
+from registrar.jobs import registration
 from registrar.jobs.registration import build_run
 from registrar.operators import registrations as regs
 from registrar.operators.ordering import drop_copies
 from registrar.operators.staging import registration_batch
 from registrar.plans.registration_import import RegistrationRun, StoredTables
+from registrar.plans.runs import ScratchFolder
+from registrar.session import work_root
 
 
 def _plan(df, capsys):
@@ -93,3 +96,18 @@ def test_stored_students_are_reduced_once_for_all_steps(spark, sf001):
     run = RegistrationRun(spark.range(0), StoredTables.load(spark, sf001), keep=lambda name, df: kept.append(name) or df)
     assert run.students_stored is run.students_stored
     assert kept == ["students_stored"]
+
+
+def test_logs_take_no_course_values_to_the_students(spark, sf001, monkeypatch, capsys):
+    written = {}
+
+    def write(spark):
+        keep = ScratchFolder(spark, f"{work_root(spark)}/registrar").keep
+        return lambda step, df: written.update({step: df}) or keep(step, df)
+
+    monkeypatch.setattr(registration, "_scratch", write)
+    registration.consolidate_audit(spark, sf001)
+    assert "candidates" not in written
+    plan = _plan(written["skipped_registrations"], capsys)
+    assert "AS reason" in plan and "AS course_units" not in plan and "semester_id" in plan
+    assert written["skipped_registrations"].columns == ["row_seq", "matricno", "reason"]
